@@ -288,3 +288,125 @@ def page_action_counts(spark: SparkSession, root: str) -> DataFrame:
 def page_conversion_rates(spark: SparkSession, root: str) -> DataFrame:
     counts = pages.page_action_counts(actions_between(spark, root, MONTH))
     return pages.page_conversion_rates(_checkout_split_counts(spark, root), counts)
+
+
+# --- jobs, sinks and connectors -------------------------------------------------------
+
+# Requests named in the task table that the job reports run.
+MONTH_COHORT_TASK = "month cohort aged 10-50"
+TWO_DAY_SAMPLE_TASK = "two-day sample aged 10-50"
+CHECKOUT_FLOW_TASK = "checkout flow"
+
+
+def _session_analysis(spark: SparkSession, root: str, task_name: str, output_root: str | None = None):
+    from clickpath.plans.jobs import SessionAnalysis
+    from clickpath.plans.tasks import task_id_by_name
+    from clickpath.session import fresh_folder
+
+    task_table = tables.read_tasks(spark, root)
+    return SessionAnalysis(
+        spark,
+        tables.read_raw_actions(spark, root),
+        tables.read_users(spark, root),
+        task_table,
+        task_id_by_name(task_table, task_name),
+        output_root or fresh_folder(spark, "results"),
+    )
+
+
+def session_analysis_job(spark: SparkSession, root: str) -> DataFrame:
+    """The two-day sampling request run end to end: row counts of its five tables."""
+    return _session_analysis(spark, root, TWO_DAY_SAMPLE_TASK).run()
+
+
+def sink_session_aggr_stat(spark: SparkSession, root: str) -> DataFrame:
+    return _session_analysis(spark, root, MONTH_COHORT_TASK).write_session_aggr_stat()
+
+
+def sink_session_random_extract(spark: SparkSession, root: str) -> DataFrame:
+    return _session_analysis(spark, root, TWO_DAY_SAMPLE_TASK).write_session_random_extract()
+
+
+def sink_session_detail(spark: SparkSession, root: str) -> DataFrame:
+    return _session_analysis(spark, root, TWO_DAY_SAMPLE_TASK).write_session_detail()
+
+
+def sink_top10_category(spark: SparkSession, root: str) -> DataFrame:
+    return _session_analysis(spark, root, MONTH_COHORT_TASK).write_top10_category()
+
+
+def sink_top10_category_session(spark: SparkSession, root: str) -> DataFrame:
+    return _session_analysis(spark, root, MONTH_COHORT_TASK).write_top10_category_session()
+
+
+def page_flow_job(spark: SparkSession, root: str) -> DataFrame:
+    """The checkout-flow request run end to end: its conversion rows as written."""
+    from clickpath.plans.jobs import run_page_flow
+    from clickpath.plans.tasks import task_id_by_name
+    from clickpath.session import fresh_folder
+
+    task_table = tables.read_tasks(spark, root)
+    task_id = task_id_by_name(task_table, CHECKOUT_FLOW_TASK)
+    return run_page_flow(spark, tables.read_raw_actions(spark, root), task_table, task_id,
+                         fresh_folder(spark, "results"))
+
+
+def session_analysis_all_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Every session request of the task table run; invalid ones rejected."""
+    from clickpath.plans.jobs import run_all_session_tasks
+    from clickpath.session import fresh_folder
+
+    return run_all_session_tasks(spark, tables.read_raw_actions(spark, root), tables.read_users(spark, root),
+                                 tables.read_tasks(spark, root), fresh_folder(spark, "results"))
+
+
+def page_flow_all_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid page-flow request of the task table run; their rows together."""
+    from clickpath.plans.jobs import run_all_page_tasks
+    from clickpath.session import fresh_folder
+
+    return run_all_page_tasks(spark, tables.read_raw_actions(spark, root), tables.read_tasks(spark, root),
+                              fresh_folder(spark, "results"))
+
+
+def ingest_action_log(spark: SparkSession, root: str) -> DataFrame:
+    """The action log loaded into a date-partitioned table, read back."""
+    from clickpath.plans.ingest import ingest_action_log as ingest
+    from clickpath.plans.ingest import read_action_table
+    from clickpath.session import fresh_folder
+
+    target = fresh_folder(spark, "actions")
+    ingest(tables.read_raw_actions(spark, root), f"{target}/actions", f"{target}/quarantine")
+    return read_action_table(spark, f"{target}/actions")
+
+
+def _derby_url(spark: SparkSession, label: str) -> str:
+    """An in-process database for the connector reports (visible in local mode only)."""
+    import uuid
+
+    return f"jdbc:derby:memory:{label}_{uuid.uuid4().hex};create=true"
+
+
+_DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def jdbc_append(spark: SparkSession, root: str) -> DataFrame:
+    """The product table appended to an empty database table, read back."""
+    from clickpath.plans.sinks import jdbc_append as append
+    from clickpath.sources.jdbc import read_jdbc_table
+
+    url = _derby_url(spark, "products")
+    append(tables.read_products(spark, root), url, "product_info", _DERBY)
+    return read_jdbc_table(spark, url, "product_info", _DERBY).select("product_id", "product_name", "extend_info")
+
+
+def jdbc_read_task(spark: SparkSession, root: str) -> DataFrame:
+    """The checkout-flow request fetched by id from a database copy of the task table."""
+    from clickpath.plans.sinks import jdbc_append as append
+    from clickpath.plans.tasks import task_id_by_name
+    from clickpath.sources.jdbc import jdbc_read_task as read_task
+
+    task_table = tables.read_tasks(spark, root)
+    url = _derby_url(spark, "tasks")
+    append(task_table, url, "task", _DERBY)
+    return read_task(spark, url, task_id_by_name(task_table, CHECKOUT_FLOW_TASK), _DERBY)
