@@ -410,3 +410,55 @@ def jdbc_read_task(spark: SparkSession, root: str) -> DataFrame:
     url = _derby_url(spark, "tasks")
     append(task_table, url, "task", _DERBY)
     return read_task(spark, url, task_id_by_name(task_table, CHECKOUT_FLOW_TASK), _DERBY)
+
+
+# --- streaming ------------------------------------------------------------------------
+
+
+def _stream_folder(spark: SparkSession, root: str, label: str):
+    from clickpath.session import fresh_folder
+    from clickpath.streaming.source import read_action_stream
+
+    folder = fresh_folder(spark, label)
+    stream = read_action_stream(spark, root, f"{tables.ACTION_TABLE}.parquet")
+    return folder, stream
+
+
+def streaming_category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running category counts once the whole action log has streamed in."""
+    from clickpath.streaming import jobs as streaming
+
+    folder, stream = _stream_folder(spark, root, "stream-categories")
+    streaming.run_to_end(streaming.start_category_counts(stream, f"{folder}/result", f"{folder}/checkpoint",
+                                                         available_now=True))
+    return streaming.read_category_counts(spark, f"{folder}/result")
+
+
+def streaming_session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Session summaries once the whole action log has streamed in."""
+    from clickpath.streaming import jobs as streaming
+
+    folder, stream = _stream_folder(spark, root, "stream-sessions")
+    streaming.run_to_end(streaming.start_session_summaries(stream, f"{folder}/changelog", f"{folder}/checkpoint",
+                                                           available_now=True))
+    return streaming.read_session_summaries(spark, f"{folder}/changelog")
+
+
+def streaming_page_split_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Checkout-flow match counts once the whole action log has streamed in."""
+    from clickpath.streaming import jobs as streaming
+
+    folder, stream = _stream_folder(spark, root, "stream-pages")
+    streaming.run_to_end(streaming.start_page_split_counts(stream, CHECKOUT_FLOW, f"{folder}/state",
+                                                           f"{folder}/checkpoint", available_now=True))
+    return streaming.read_page_split_counts(spark, CHECKOUT_FLOW, f"{folder}/state")
+
+
+def streaming_ingest_action_log(spark: SparkSession, root: str) -> DataFrame:
+    """The canonical action table once the whole action log has streamed in."""
+    from clickpath.streaming import jobs as streaming
+
+    folder, stream = _stream_folder(spark, root, "stream-ingest")
+    streaming.run_to_end(streaming.start_action_ingest(stream, f"{folder}/actions", f"{folder}/quarantine",
+                                                       f"{folder}/checkpoint", available_now=True))
+    return streaming.read_ingested_actions(spark, f"{folder}/actions")

@@ -170,6 +170,7 @@ PRELUDE = "WITH " + ",\n".join(
         _NORM,
         _window_chain("m", "2026-11-01", "2026-11-30"),
         _window_chain("d", "2026-11-02", "2026-11-03"),
+        _window_chain("a", "0001-01-01", "9999-12-31"),
         _CATEGORIES,
         _SAMPLING,
         _PAGES,
@@ -353,6 +354,81 @@ PAGE_ACTION_COUNTS_SQL = PRELUDE + "SELECT * FROM page_counts"
 PAGE_CONVERSION_RATES_SQL = PRELUDE + "SELECT * FROM rates"
 
 
+_MONTH_TASK = "(SELECT task_id FROM task WHERE task_name = 'month cohort aged 10-50')"
+_TWO_DAY_TASK = "(SELECT task_id FROM task WHERE task_name = 'two-day sample aged 10-50')"
+_CHECKOUT_TASK = "(SELECT task_id FROM task WHERE task_name = 'checkout flow')"
+
+SINK_SESSION_AGGR_STAT_SQL = (
+    f"SELECT {_MONTH_TASK} AS task_id, * FROM (" + SESSION_AGGR_STAT_SQL + ")"
+)
+
+SINK_TOP10_CATEGORY_SQL = PRELUDE + f"""SELECT {_MONTH_TASK} AS task_id, category_id, click_count, order_count, pay_count
+FROM top10"""
+
+SINK_TOP10_CATEGORY_SESSION_SQL = PRELUDE + f"""SELECT {_MONTH_TASK} AS task_id, category_id, session_id, click_count
+FROM top_sessions"""
+
+_TWO_DAY_CATEGORIES = _CATEGORIES.replace("m_cohort_actions", "d_cohort_actions")
+
+_TWO_DAY_PRELUDE = PRELUDE.rstrip() + ",\n" + _TWO_DAY_CATEGORIES.replace("events AS", "d_events AS").replace(
+    "FROM events", "FROM d_events").replace("counts AS", "d_counts AS").replace("FROM counts", "FROM d_counts").replace(
+    "ranking AS", "d_ranking AS").replace("FROM ranking", "FROM d_ranking").replace("top10 AS", "d_top10 AS").replace(
+    "FROM top10", "FROM d_top10").replace("session_clicks AS", "d_session_clicks AS").replace(
+    "FROM session_clicks", "FROM d_session_clicks").replace("top_clicks AS", "d_top_clicks AS").replace(
+    "FROM top_clicks", "FROM d_top_clicks").replace("top_sessions AS", "d_top_sessions AS") + "\n"
+
+_LIST_TEXT = "CASE WHEN {c} IS NULL THEN NULL ELSE array_to_string(list_transform({c}, lambda x: CAST(x AS VARCHAR)), ',') END"
+
+SINK_SESSION_RANDOM_EXTRACT_SQL = PRELUDE + f"""SELECT {_TWO_DAY_TASK} AS task_id, session_id,
+       strftime(start_time, '%Y-%m-%d %H:%M:%S') AS start_time,
+       array_to_string(search_keywords, ',') AS search_keywords,
+       {_LIST_TEXT.format(c='click_category_ids')} AS click_category_ids
+FROM sample"""
+
+SINK_SESSION_DETAIL_SQL = _TWO_DAY_PRELUDE + f"""SELECT {_TWO_DAY_TASK} AS task_id, user_id, session_id, page_id,
+       strftime(action_time, '%Y-%m-%d %H:%M:%S') AS action_time, search_keyword, click_category_id, click_product_id,
+       {_LIST_TEXT.format(c='order_category_ids')} AS order_category_ids,
+       {_LIST_TEXT.format(c='order_product_ids')} AS order_product_ids,
+       {_LIST_TEXT.format(c='pay_category_ids')} AS pay_category_ids,
+       {_LIST_TEXT.format(c='pay_product_ids')} AS pay_product_ids
+FROM d_actions
+WHERE session_id IN (SELECT session_id FROM sample UNION SELECT session_id FROM d_top_sessions)"""
+
+SESSION_ANALYSIS_JOB_SQL = _TWO_DAY_PRELUDE + f"""SELECT {_TWO_DAY_TASK} AS task_id, table_name, CAST(row_count AS BIGINT) AS row_count
+FROM (
+  SELECT 'session_aggr_stat' AS table_name, 1 AS row_count
+  UNION ALL SELECT 'session_random_extract', (SELECT count(*) FROM sample)
+  UNION ALL SELECT 'session_detail', (SELECT count(*) FROM d_actions WHERE session_id IN
+                                       (SELECT session_id FROM sample UNION SELECT session_id FROM d_top_sessions))
+  UNION ALL SELECT 'top10_category', (SELECT count(*) FROM d_top10)
+  UNION ALL SELECT 'top10_category_session', (SELECT count(*) FROM d_top_sessions))"""
+
+PAGE_FLOW_JOB_SQL = PRELUDE + f"SELECT {_CHECKOUT_TASK} AS task_id, * FROM rates"
+
+INGEST_ACTION_LOG_SQL = NORMALIZE_ACTIONS_SQL
+
+STREAMING_INGEST_ACTION_LOG_SQL = NORMALIZE_ACTIONS_SQL
+
+JDBC_APPEND_SQL = "SELECT product_id, product_name, extend_info FROM product_info"
+
+JDBC_READ_TASK_SQL = "SELECT * FROM task WHERE task_name = 'checkout flow'"
+
+STREAMING_SESSION_SUMMARY_SQL = PRELUDE + """SELECT session_id, user_id, start_time, end_time, visit_length, step_length
+FROM a_sessions"""
+
+STREAMING_CATEGORY_COUNTS_SQL = PRELUDE + """SELECT category_id,
+       CAST(count_if(kind = 'click') AS BIGINT) AS click_count,
+       CAST(count_if(kind = 'order') AS BIGINT) AS order_count,
+       CAST(count_if(kind = 'pay') AS BIGINT) AS pay_count
+FROM (
+  SELECT click_category_id AS category_id, 'click' AS kind FROM a_actions WHERE click_category_id IS NOT NULL
+  UNION ALL SELECT unnest(order_category_ids), 'order' FROM a_actions
+  UNION ALL SELECT unnest(pay_category_ids), 'pay' FROM a_actions)
+GROUP BY category_id"""
+
+STREAMING_PAGE_SPLIT_COUNTS_SQL = PRELUDE.replace("FROM m_actions WHERE page_id IS NOT NULL", "FROM a_actions WHERE page_id IS NOT NULL", 1) + "SELECT * FROM split_counts"
+
+
 def report_sql() -> dict[str, str]:
     """Every report's reference SQL, by report name."""
     return {
