@@ -18,9 +18,12 @@ def action_time_or_null(text: Column) -> Column:
     """The action time as a zone-less timestamp, or null when it is not a real local time.
 
     The pattern guard rejects other layouts (``T`` or ``/`` separators, epoch seconds);
-    the cast after padding the hour rejects impossible days and hours.
+    the cast after padding the hour rejects impossible days and hours. Once the
+    pattern holds, an 18-character text is exactly one with a one-digit hour.
     """
-    padded = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}) (\d):", "$1 0$2:")
+    padded = F.when(
+        F.length(text) == 18, F.concat(F.substring(text, 1, 11), F.lit("0"), F.substring(text, 12, 7))
+    ).otherwise(text)
     return F.when(text.rlike(ACTION_TIME_PATTERN), padded.try_cast("timestamp_ntz"))
 
 

@@ -15,20 +15,21 @@ from clickpath.functions.parsing import action_time_or_null, int_items, log_date
 from clickpath.schemas import ACTION_COLUMNS, ID_LIST_COLUMNS, RAW_ACTION_COLUMNS
 
 
-def rejection_reason() -> Column:
-    """Why a raw row is unusable, or null when it is usable."""
+def rejection_reason(parsed_time: Column | None = None) -> Column:
+    """Why a raw row is unusable, or null when it is usable.
+
+    ``parsed_time`` is the already parsed action time, when the caller has it.
+    """
     session = F.col("session_id")
-    return (
-        F.when(session.isNull() | (session == ""), F.lit("no_session"))
-        .when(action_time_or_null(F.col("action_time")).isNull(), F.lit("bad_time"))
-    )
+    parsed = action_time_or_null(F.col("action_time")) if parsed_time is None else parsed_time
+    return F.when(session.isNull() | (session == ""), F.lit("no_session")).when(parsed.isNull(), F.lit("bad_time"))
 
 
 def _typed_columns() -> list[Column]:
     lists = {name: int_items(F.col(name)).alias(name) for name in ID_LIST_COLUMNS}
     typed = {
         "date": log_date(F.col("date")).alias("date"),
-        "action_time": action_time_or_null(F.col("action_time")).alias("action_time"),
+        "action_time": F.col("_time").alias("action_time"),
         **lists,
     }
     return [typed.get(name, F.col(name)) for name in ACTION_COLUMNS]
@@ -40,7 +41,9 @@ def normalize_actions(raw_actions: DataFrame, observation: Observation | None =
     Pass an :class:`~pyspark.sql.Observation` to receive, once the result has been
     computed, ``rows`` (raw rows read) and ``dropped`` (rows rejected).
     """
-    flagged = raw_actions.withColumn("_reason", rejection_reason())
+    flagged = raw_actions.withColumn("_time", action_time_or_null(F.col("action_time"))).withColumn(
+        "_reason", rejection_reason(F.col("_time"))
+    )
     if observation is not None:
         flagged = flagged.observe(
             observation,
