@@ -225,3 +225,16 @@ def run_all_page_tasks(spark: SparkSession, raw_actions: DataFrame, tasks: DataF
     for part in parts:
         result = result.unionByName(part)
     return result
+
+
+def run_product_analysis(spark: SparkSession, raw_actions: DataFrame, products: DataFrame, tasks: DataFrame,
+                         task_id: int, output_root: str, top_n: int = 3) -> DataFrame:
+    """Run one product request: each city's most clicked products in its date range,
+    written to ``area_top_product``; returns them as read back."""
+    from clickpath.operators import products as product_ops
+
+    params = load_task(tasks, task_id, "product")
+    actions = request_actions(raw_actions, params)
+    top = product_ops.top_products_per_city(product_ops.city_product_clicks(actions), products, top_n)
+    tagged = top.withColumn("task_id", F.lit(int(params.task_id)).cast("bigint"))
+    return sinks.replace_task_rows(spark, tagged, output_root, sinks.AREA_TOP_PRODUCT, params.task_id)

@@ -462,3 +462,18 @@ def streaming_ingest_action_log(spark: SparkSession, root: str) -> DataFrame:
     streaming.run_to_end(streaming.start_action_ingest(stream, f"{folder}/actions", f"{folder}/quarantine",
                                                        f"{folder}/checkpoint", available_now=True))
     return streaming.read_ingested_actions(spark, f"{folder}/actions")
+
+
+# --- products -------------------------------------------------------------------------
+
+
+def product_analysis_job(spark: SparkSession, root: str) -> DataFrame:
+    """The three most clicked products of each city over the reporting month.
+
+    The task table holds no product requests yet, so the report applies the month
+    window directly; :func:`clickpath.plans.jobs.run_product_analysis` runs a request.
+    """
+    from clickpath.operators import products
+
+    clicks = products.city_product_clicks(actions_between(spark, root, MONTH))
+    return products.top_products_per_city(clicks, tables.read_products(spark, root))

@@ -429,6 +429,25 @@ GROUP BY category_id"""
 STREAMING_PAGE_SPLIT_COUNTS_SQL = PRELUDE.replace("FROM m_actions WHERE page_id IS NOT NULL", "FROM a_actions WHERE page_id IS NOT NULL", 1) + "SELECT * FROM split_counts"
 
 
+PRODUCT_ANALYSIS_JOB_SQL = PRELUDE + """SELECT c.city_id, c.rank, c.product_id, p.product_name,
+       CASE WHEN regexp_full_match(p.status_text, '[+-]?[0-9]+') THEN TRY_CAST(p.status_text AS INTEGER) END
+         AS product_status,
+       c.click_count
+FROM (
+  SELECT city_id, product_id, click_count,
+         CAST(row_number() OVER (PARTITION BY city_id ORDER BY click_count DESC, product_id) AS INTEGER) AS rank
+  FROM (SELECT city_id, click_product_id AS product_id, CAST(count(*) AS BIGINT) AS click_count
+        FROM m_actions WHERE click_product_id IS NOT NULL AND city_id IS NOT NULL GROUP BY 1, 2)) c
+LEFT JOIN (
+  SELECT product_id, product_name,
+         CASE WHEN json_valid(extend_info) THEN
+           CASE WHEN json_type(json_extract(extend_info, '$.product_status')) IN ('OBJECT', 'ARRAY')
+                THEN CAST(json_extract(extend_info, '$.product_status') AS VARCHAR)
+                ELSE json_extract_string(extend_info, '$.product_status') END END AS status_text
+  FROM product_info) p ON p.product_id = c.product_id
+WHERE c.rank <= 3"""
+
+
 def report_sql() -> dict[str, str]:
     """Every report's reference SQL, by report name."""
     return {
