@@ -10,6 +10,7 @@ back from the tables just written, so nothing is computed twice.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -190,39 +191,54 @@ def _requests(tasks: DataFrame, task_type: str) -> list:
     return decoded.select("task_id", "valid").orderBy("task_id").collect()
 
 
+def _run_concurrently(work, items, max_concurrent: int) -> list:
+    """Submit independent requests as concurrent Spark jobs from a few driver threads;
+    the scheduler shares the executors among them. Results keep the input order."""
+    if max_concurrent <= 1 or len(items) <= 1:
+        return [work(item) for item in items]
+    with ThreadPoolExecutor(max_workers=max_concurrent) as pool:
+        return list(pool.map(work, items))
+
+
 def run_all_session_tasks(spark: SparkSession, raw_actions: DataFrame, users: DataFrame, tasks: DataFrame,
-                          output_root: str, settings: SessionJobSettings = SessionJobSettings()) -> DataFrame:
+                          output_root: str, settings: SessionJobSettings = SessionJobSettings(),
+                          max_concurrent: int = 4) -> DataFrame:
     """Run every session request; invalid ones are reported as rejected, not run.
 
-    Each request is an independent distributed job over its own date range.
+    Each request is an independent distributed job over its own date range; up to
+    ``max_concurrent`` of them run at once.
     """
-    rows = []
-    for request in _requests(tasks, "session"):
+    tables = [sinks.SESSION_AGGR_STAT, sinks.SESSION_RANDOM_EXTRACT, sinks.SESSION_DETAIL,
+              sinks.TOP10_CATEGORY, sinks.TOP10_CATEGORY_SESSION]
+
+    def run_one(request):
+        task_id = request["task_id"]
         if not request["valid"]:
-            log.warning("task %s rejected: unreadable parameters", request["task_id"])
-            rows.append((request["task_id"], "rejected", None, None, None, None, None))
-            continue
-        counts = {
-            r["table_name"]: r["row_count"]
-            for r in run_session_analysis(spark, raw_actions, users, tasks, request["task_id"], output_root,
-                                          settings).collect()
-        }
-        rows.append((request["task_id"], "done", *[counts[t] for t in [
-            sinks.SESSION_AGGR_STAT, sinks.SESSION_RANDOM_EXTRACT, sinks.SESSION_DETAIL,
-            sinks.TOP10_CATEGORY, sinks.TOP10_CATEGORY_SESSION]]))
+            log.warning("task %s rejected: unreadable parameters", task_id)
+            return (task_id, "rejected", None, None, None, None, None)
+        result = run_session_analysis(spark, raw_actions, users, tasks, task_id, output_root, settings)
+        counts = {r["table_name"]: r["row_count"] for r in result.collect()}
+        return (task_id, "done", *[counts[t] for t in tables])
+
+    rows = _run_concurrently(run_one, _requests(tasks, "session"), max_concurrent)
     return spark.createDataFrame(rows, ALL_SESSION_TASKS_SCHEMA)
 
 
-def run_all_page_tasks(spark: SparkSession, raw_actions: DataFrame, tasks: DataFrame, output_root: str) -> DataFrame:
+def run_all_page_tasks(spark: SparkSession, raw_actions: DataFrame, tasks: DataFrame, output_root: str,
+                       max_concurrent: int = 4) -> DataFrame:
     """Run every valid page-flow request; returns the union of their result rows."""
-    parts = []
+    valid = []
     for request in _requests(tasks, "page"):
-        if not request["valid"]:
+        if request["valid"]:
+            valid.append(request["task_id"])
+        else:
             log.warning("task %s rejected: unreadable parameters", request["task_id"])
-            continue
-        parts.append(run_page_flow(spark, raw_actions, tasks, request["task_id"], output_root))
+
+    def run_one(task_id):
+        return run_page_flow(spark, raw_actions, tasks, task_id, output_root)
+
     result = spark.createDataFrame([], "task_id bigint, " + pages.RATE_SCHEMA)
-    for part in parts:
+    for part in _run_concurrently(run_one, valid, max_concurrent):
         result = result.unionByName(part)
     return result
 
