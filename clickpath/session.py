@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "clickpath",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "clickpath",
                   extra: dict | None = None) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 

@@ -127,3 +127,26 @@ def test_jdbc_append_and_read_task(spark):
         jdbc_read_task(spark, url, 404, props)
     sinks.jdbc_append(tasks(spark, PARAMS[:1]), url, "task", props)
     assert read_jdbc_table(spark, url, "task", props).where("task_id = 1").count() == 2
+
+
+def test_product_job_ranks_products_per_city(spark):
+    from clickpath.schemas import PRODUCT_SCHEMA
+
+    rows = [
+        {"session_id": "a", "action_time": "2026-11-05 10:00:00", "city_id": 1, "click_product_id": 10},
+        {"session_id": "a", "action_time": "2026-11-05 10:00:01", "city_id": 1, "click_product_id": 10},
+        {"session_id": "b", "action_time": "2026-11-05 10:00:02", "city_id": 1, "click_product_id": 11},
+        {"session_id": "b", "action_time": "2026-11-05 10:00:03", "city_id": 1, "click_product_id": 12},
+        {"session_id": "b", "action_time": "2026-11-05 10:00:04", "city_id": 1, "click_product_id": 13},
+        {"session_id": "c", "action_time": "2026-11-05 10:00:05", "city_id": 2, "click_product_id": 13},
+        {"session_id": "c", "action_time": "2026-11-05 10:00:06", "city_id": None, "click_product_id": 13},
+    ]
+    # product rows invented for the test, including unreadable status text
+    products = spark.createDataFrame(
+        [(10, "kettle", '{"product_status": 0}'), (11, "lamp", '{"product_status": "1"}'), (12, "mug", "not json"),
+         (13, "pan", "{}")], PRODUCT_SCHEMA)
+    requests = tasks(spark, [(20, "products", "product", '{"startDate": ["2026-11-05"], "endDate": ["2026-11-05"]}')])
+    out = tempfile.mkdtemp(prefix="results-")
+    got = jobs.run_product_analysis(spark, raw_actions(spark, rows), products, requests, 20, out).collect()
+    assert sorted((r["city_id"], r["rank"], r["product_id"], r["product_status"], r["click_count"]) for r in got) == [
+        (1, 1, 10, 0, 2), (1, 2, 11, 1, 1), (1, 3, 12, None, 1), (2, 1, 13, None, 1)]
