@@ -4,14 +4,15 @@ Each job writes through ``foreachBatch`` into Parquet folders keyed by the micro
 id, replacing that batch's folder when a batch is replayed, so a restart from the
 checkpoint neither loses nor repeats rows. Late rows, however late, are handled:
 aggregates keep state per key without a watermark (the results must stay exact), and
-page pairs are rebuilt for the sessions a batch touches.
+page pairs are re-paired only on the session-days a batch touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -136,14 +137,79 @@ def read_session_summaries(spark: SparkSession, changelog_path: str) -> DataFram
 
 # --- running page-split counts --------------------------------------------------------
 
+VISIT_STATE_SCHEMA = "session_id string, action_time timestamp_ntz, page_id bigint, day date, batch_id bigint"
+DAY_STATE_SCHEMA = (
+    "session_id string, day date, first struct<action_time:timestamp_ntz,page_id:bigint>, "
+    "last struct<action_time:timestamp_ntz,page_id:bigint>, batch_id bigint"
+)
+DELTA_STATE_SCHEMA = "from_page bigint, to_page bigint, delta bigint, batch_id bigint"
+
+
+def _read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A state table, or an empty frame before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _pair_counts(visits: DataFrame, pairs: DataFrame) -> DataFrame:
+    matches = pages.page_flow_matches(pages.page_transitions(visits), pairs)
+    return matches.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("n"))
+
+
+def page_split_deltas(batch: DataFrame, prior_visits: DataFrame, prior_days: DataFrame, pairs: DataFrame) -> DataFrame:
+    """How one batch of visits changes the match count of each pair.
+
+    Only the days (of action time) that the batch touches are re-paired, together with
+    one boundary row from each untouched neighbouring day of the same session: the last
+    row of the day before and the first row of the day after, taken from the per-day
+    summary. The change is matches(with batch) minus matches(without batch) over that
+    slice; pairs that the batch does not split appear in both and cancel.
+    """
+    touched = batch.select("session_id", "day").distinct()
+    earlier = prior_visits.join(touched, ["session_id", "day"], "left_semi").select(
+        "session_id", "action_time", "page_id"
+    )
+    summary = (
+        prior_days.join(touched.select("session_id").distinct(), "session_id", "left_semi")
+        .groupBy("session_id", "day")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    )
+    marked = summary.join(touched.withColumn("touched", F.lit(True)), ["session_id", "day"], "full").withColumn(
+        "touched", F.coalesce(F.col("touched"), F.lit(False))
+    )
+    # one row per day with visits of a touched session: bounded by the calendar
+    by_day = Window.partitionBy("session_id").orderBy("day")
+    marked = marked.withColumn("after_touched", F.lag("touched").over(by_day)).withColumn(
+        "before_touched", F.lead("touched").over(by_day)
+    )
+    boundary = (
+        marked.where(~F.col("touched"))
+        .select(
+            "session_id",
+            F.explode(F.array(F.when(F.col("after_touched"), F.col("first")),
+                              F.when(F.col("before_touched"), F.col("last")))).alias("row"),
+        )
+        .where(F.col("row").isNotNull())
+        .select("session_id", "row.action_time", "row.page_id")
+    )
+    without = earlier.unionByName(boundary)
+    with_batch = without.unionByName(batch.select("session_id", "action_time", "page_id"))
+    change = _pair_counts(with_batch, pairs).unionByName(
+        _pair_counts(without, pairs).withColumn("n", -F.col("n"))
+    )
+    return change.groupBy("from_page", "to_page").agg(F.sum("n").alias("delta")).where(F.col("delta") != 0)
+
 
 def start_page_split_counts(raw_stream: DataFrame, flow: Sequence[int], state_path: str, checkpoint: str,
                             available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
     """Running match counts of the flow's pairs, with sessions paired in time order.
 
-    Each micro-batch stores its page visits, re-pairs the sessions it touched over all
-    their stored visits (so a late row between two earlier actions replaces their pair
-    with two), and records those sessions' current match counts as a new version.
+    Each micro-batch stores its visits by day of action time, records each touched
+    session-day's first and last visit, and appends the batch's change to every pair's
+    count (see :func:`page_split_deltas`), so a late row between two earlier actions
+    replaces their pair with two, while a long session costs only the days it touches.
     """
     visits = normalize.normalize_actions(raw_stream).where(F.col("page_id").isNotNull()).select(
         "session_id", "action_time", "page_id"
@@ -152,25 +218,38 @@ def start_page_split_counts(raw_stream: DataFrame, flow: Sequence[int], state_pa
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(_batch_path(f"{state}/visits", batch_id))
-        stored = spark.read.parquet(f"{state}/visits").where(F.col("batch_id") <= batch_id)
-        touched = spark.read.parquet(_batch_path(f"{state}/visits", batch_id)).select("session_id").distinct()
-        touched.write.mode("overwrite").parquet(_batch_path(f"{state}/versions", batch_id))
-        session_visits = stored.join(touched, "session_id", "left_semi").drop("batch_id")
-        pairs = pages.flow_pairs(spark, flow)
-        matches = pages.page_flow_matches(pages.page_transitions(session_visits), pairs)
-        counts = matches.groupBy("session_id", "from_page", "to_page").agg(F.count(F.lit(1)).alias("match_count"))
-        counts.write.mode("overwrite").parquet(_batch_path(f"{state}/counts", batch_id))
+        batch = batch.withColumn("day", F.to_date("action_time")).persist()
+        # the calendar days of one batch: a short list used for partition pruning
+        days = [row["day"] for row in batch.select("day").distinct().collect()]
+        tag = F.lit(int(batch_id)).cast("bigint").alias("batch_id")
+        (
+            batch.select("session_id", "action_time", "page_id", "day", tag)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "batch_id")
+            .parquet(f"{state}/visits")
+        )
+        before = F.col("batch_id") < int(batch_id)
+        prior_visits = _read_state(spark, f"{state}/visits", VISIT_STATE_SCHEMA).where(
+            before & F.col("day").isin(days)
+        )
+        prior_days = _read_state(spark, f"{state}/days", DAY_STATE_SCHEMA).where(before)
+        deltas = page_split_deltas(batch, prior_visits, prior_days, pages.flow_pairs(spark, flow))
+        deltas.write.mode("overwrite").parquet(_batch_path(f"{state}/deltas", batch_id))
+        day_summary = batch.groupBy("session_id", "day").agg(
+            F.min(F.struct("action_time", "page_id")).alias("first"),
+            F.max(F.struct("action_time", "page_id")).alias("last"),
+        )
+        day_summary.write.mode("overwrite").parquet(_batch_path(f"{state}/days", batch_id))
+        batch.unpersist()
 
     return _start(visits, "append", write, checkpoint, available_now, processing_time)
 
 
 def read_page_split_counts(spark: SparkSession, flow: Sequence[int], state_path: str) -> DataFrame:
-    """Current match counts: per session its latest version, summed per pair."""
-    state = state_path.rstrip("/")
-    latest = spark.read.parquet(f"{state}/versions").groupBy("session_id").agg(F.max("batch_id").alias("batch_id"))
-    counts = spark.read.parquet(f"{state}/counts").join(latest, ["session_id", "batch_id"], "left_semi")
-    totals = counts.groupBy("from_page", "to_page").agg(F.sum("match_count").alias("match_count"))
+    """Current match count of each pair of the flow: the sum of all batch changes."""
+    deltas = _read_state(spark, f"{state_path.rstrip('/')}/deltas", DELTA_STATE_SCHEMA)
+    totals = deltas.groupBy("from_page", "to_page").agg(F.sum("delta").alias("match_count"))
     return (
         pages.flow_pairs(spark, flow)
         .join(totals, ["from_page", "to_page"], "left")
