@@ -127,6 +127,8 @@ def test_jdbc_append_and_read_task(spark):
         jdbc_read_task(spark, url, 404, props)
     sinks.jdbc_append(tasks(spark, PARAMS[:1]), url, "task", props)
     assert read_jdbc_table(spark, url, "task", props).where("task_id = 1").count() == 2
+    with pytest.raises(Exception):
+        sinks.jdbc_append(spark.createDataFrame([(1,)], "not_a_column long"), url, "task", props)
 
 
 def test_product_job_ranks_products_per_city(spark):
