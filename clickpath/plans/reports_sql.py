@@ -448,6 +448,44 @@ LEFT JOIN (
 WHERE c.rank <= 3"""
 
 
+PAGE_FLOW_ALL_TASKS_SQL = PRELUDE.rstrip() + """,
+decoded AS (""" + DECODE_TASK_PARAMS_SQL + """),
+page_tasks AS (
+  SELECT task_id, start_date, end_date, target_page_flow AS flow FROM decoded WHERE task_type = 'page' AND valid
+),
+task_pairs AS (
+  SELECT task_id, min(step) AS step, from_page, to_page FROM (
+    SELECT task_id, i AS step, flow[i] AS from_page, flow[i + 1] AS to_page
+    FROM (SELECT task_id, flow, unnest(generate_series(1, len(flow) - 1)) AS i FROM page_tasks))
+  GROUP BY task_id, from_page, to_page
+),
+task_actions AS (
+  SELECT t.task_id, n.session_id, n.action_time, n.page_id
+  FROM page_tasks t JOIN norm n
+    ON (t.start_date IS NULL OR n.date >= t.start_date) AND (t.end_date IS NULL OR n.date <= t.end_date)
+  WHERE n.page_id IS NOT NULL
+),
+task_transitions AS (
+  SELECT task_id, lag(page_id) OVER w AS from_page, page_id AS to_page FROM task_actions
+  WINDOW w AS (PARTITION BY task_id, session_id ORDER BY action_time, page_id)
+),
+task_matches AS (
+  SELECT task_id, from_page, to_page, count(*) AS n FROM task_transitions
+  WHERE from_page IS NOT NULL GROUP BY task_id, from_page, to_page
+),
+task_page_counts AS (
+  SELECT task_id, page_id, count(*) AS n FROM task_actions GROUP BY task_id, page_id
+)
+SELECT p.task_id, CAST(p.step AS INTEGER) AS step, CAST(p.from_page AS VARCHAR) || '_' || CAST(p.to_page AS VARCHAR) AS split,
+       p.from_page, p.to_page, CAST(coalesce(m.n, 0) AS BIGINT) AS match_count,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS from_page_actions,
+       CASE WHEN coalesce(c.n, 0) > 0 THEN CAST((200 * coalesce(m.n, 0) + c.n) // (2 * c.n) AS DOUBLE) / 100 END
+         AS convert_rate
+FROM task_pairs p
+LEFT JOIN task_matches m ON m.task_id = p.task_id AND m.from_page = p.from_page AND m.to_page = p.to_page
+LEFT JOIN task_page_counts c ON c.task_id = p.task_id AND c.page_id = p.from_page"""
+
+
 def report_sql() -> dict[str, str]:
     """Every report's reference SQL, by report name."""
     return {
