@@ -486,6 +486,95 @@ LEFT JOIN task_matches m ON m.task_id = p.task_id AND m.from_page = p.from_page
 LEFT JOIN task_page_counts c ON c.task_id = p.task_id AND c.page_id = p.from_page"""
 
 
+SESSION_ANALYSIS_ALL_TASKS_SQL = PRELUDE.rstrip() + """,
+decoded AS (""" + DECODE_TASK_PARAMS_SQL + """),
+session_tasks AS (SELECT * FROM decoded WHERE task_type = 'session'),
+valid_tasks AS (SELECT * FROM session_tasks WHERE valid),
+t_actions AS (
+  SELECT t.task_id, n.* FROM valid_tasks t JOIN norm n
+    ON (t.start_date IS NULL OR n.date >= t.start_date) AND (t.end_date IS NULL OR n.date <= t.end_date)
+),
+t_sessions AS (
+  SELECT task_id, session_id, min(user_id) AS user_id, min(action_time) AS start_time,
+         coalesce(list_sort(list_distinct(list(search_keyword) FILTER (WHERE search_keyword <> ''))),
+                  CAST([] AS VARCHAR[])) AS search_keywords,
+         coalesce(list_sort(list_distinct(list(click_category_id))), CAST([] AS BIGINT[])) AS click_category_ids
+  FROM t_actions GROUP BY task_id, session_id
+),
+t_cohort AS (
+  SELECT s.task_id, s.session_id, s.start_time, CAST(s.start_time AS DATE) AS sd, hour(s.start_time) AS sh
+  FROM t_sessions s JOIN user_info u ON s.user_id = u.user_id JOIN valid_tasks d ON d.task_id = s.task_id
+  WHERE (d.start_age IS NULL OR d.end_age IS NULL OR u.age BETWEEN d.start_age AND d.end_age)
+    AND (d.professionals IS NULL OR coalesce(list_contains(d.professionals, u.professional), false))
+    AND (d.cities IS NULL OR coalesce(list_contains(d.cities, u.city), false))
+    AND (d.sex IS NULL OR coalesce(u.sex = d.sex, false))
+    AND (d.keywords IS NULL OR list_has_any(s.search_keywords, d.keywords))
+    AND (d.category_ids IS NULL OR list_has_any(s.click_category_ids, d.category_ids))
+),
+t_per_hour AS (SELECT task_id, sd, sh, count(*) AS n FROM t_cohort GROUP BY task_id, sd, sh),
+t_days AS (SELECT task_id, count(DISTINCT sd) AS days FROM t_per_hour GROUP BY task_id),
+t_quota AS (
+  SELECT h.task_id, h.sd, h.sh,
+         least(h.n, (h.n * (100 // d.days)) // (sum(h.n) OVER (PARTITION BY h.task_id, h.sd))) AS quota
+  FROM t_per_hour h JOIN t_days d USING (task_id)
+),
+t_sample AS (
+  SELECT c.task_id, c.session_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY task_id, sd, sh ORDER BY md5('42:' || session_id), session_id) AS draw
+    FROM t_cohort) c
+  JOIN t_quota q ON q.task_id = c.task_id AND q.sd = c.sd AND q.sh = c.sh
+  WHERE c.draw <= q.quota
+),
+t_cohort_actions AS (
+  SELECT a.* FROM t_actions a
+  WHERE EXISTS (SELECT 1 FROM t_cohort c WHERE c.task_id = a.task_id AND c.session_id = a.session_id)
+),
+t_events AS (
+  SELECT task_id, click_category_id AS category_id, 'click' AS kind FROM t_cohort_actions WHERE click_category_id IS NOT NULL
+  UNION ALL SELECT task_id, unnest(order_category_ids), 'order' FROM t_cohort_actions
+  UNION ALL SELECT task_id, unnest(pay_category_ids), 'pay' FROM t_cohort_actions
+),
+t_counts AS (
+  SELECT task_id, category_id, count_if(kind = 'click') AS c, count_if(kind = 'order') AS o, count_if(kind = 'pay') AS p
+  FROM t_events GROUP BY task_id, category_id
+),
+t_top10 AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY task_id ORDER BY c DESC, o DESC, p DESC, category_id) AS rk
+                 FROM t_counts) WHERE rk <= 10
+),
+t_clicks AS (
+  SELECT task_id, click_category_id AS category_id, session_id, count(*) AS n
+  FROM t_cohort_actions WHERE click_category_id IS NOT NULL GROUP BY task_id, click_category_id, session_id
+),
+t_top_sessions AS (
+  SELECT * FROM (
+    SELECT k.task_id, k.category_id, k.session_id,
+           row_number() OVER (PARTITION BY k.task_id, k.category_id ORDER BY k.n DESC, k.session_id) AS rk
+    FROM t_clicks k JOIN t_top10 t ON t.task_id = k.task_id AND t.category_id = k.category_id)
+  WHERE rk <= 5
+),
+t_chosen AS (
+  SELECT task_id, session_id FROM t_sample UNION SELECT task_id, session_id FROM t_top_sessions
+),
+t_detail AS (
+  SELECT a.task_id, count(*) AS n FROM t_actions a
+  WHERE EXISTS (SELECT 1 FROM t_chosen x WHERE x.task_id = a.task_id AND x.session_id = a.session_id)
+  GROUP BY a.task_id
+)
+SELECT s.task_id,
+       CASE WHEN s.valid THEN 'done' ELSE 'rejected' END AS status,
+       CAST(CASE WHEN s.valid THEN 1 END AS BIGINT) AS session_aggr_stat_rows,
+       CAST(CASE WHEN s.valid THEN (SELECT count(*) FROM t_sample x WHERE x.task_id = s.task_id) END AS BIGINT)
+         AS session_random_extract_rows,
+       CAST(CASE WHEN s.valid THEN coalesce((SELECT n FROM t_detail x WHERE x.task_id = s.task_id), 0) END AS BIGINT)
+         AS session_detail_rows,
+       CAST(CASE WHEN s.valid THEN (SELECT count(*) FROM t_top10 x WHERE x.task_id = s.task_id) END AS BIGINT)
+         AS top10_category_rows,
+       CAST(CASE WHEN s.valid THEN (SELECT count(*) FROM t_top_sessions x WHERE x.task_id = s.task_id) END AS BIGINT)
+         AS top10_category_session_rows
+FROM session_tasks s"""
+
+
 def report_sql() -> dict[str, str]:
     """Every report's reference SQL, by report name."""
     return {
