@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.sources.tables import _as_date
+from clickpath.sources.tables import as_date
 
 SUMMARY_COLUMNS = ["session_id", "user_id", "start_time", "end_time", "visit_length", "step_length"]
 INTEREST_COLUMNS = ["search_keywords", "click_category_ids"]
@@ -25,7 +25,7 @@ SESSION_USER_COLUMNS = PROFILE_COLUMNS + USER_COLUMNS
 
 def in_date_range(actions: DataFrame, start=None, end=None) -> DataFrame:
     """Typed actions whose log ``date`` lies in ``start..end``; an absent bound is open."""
-    start, end = _as_date(start), _as_date(end)
+    start, end = as_date(start), as_date(end)
     condition = F.lit(True)
     if start is not None:
         condition = condition & (F.col("date") >= F.lit(start))

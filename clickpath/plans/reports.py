@@ -13,10 +13,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.operators import categories, normalize, pages, sampling, sessions, stats
+import uuid
+
+from clickpath.operators import categories, normalize, pages, products, sampling, sessions, stats
 from clickpath.operators.sessions import CohortFilter
+from clickpath.plans import ingest, jobs, sinks
 from clickpath.plans.tasks import decode_task_params as _decode
-from clickpath.sources import tables
+from clickpath.plans.tasks import load_task, task_id_by_name
+from clickpath.session import fresh_folder
+from clickpath.sources import jdbc, tables
+from clickpath.streaming import jobs as streaming
+from clickpath.streaming.source import read_action_stream
 
 # The reporting month, by log date (inclusive).
 MONTH = (dt.date(2026, 11, 1), dt.date(2026, 11, 30))
@@ -165,7 +172,6 @@ def filter_click_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_sessions(spark: SparkSession, root: str) -> DataFrame:
     """The cohort of the request named 'all filters', every supplied condition applied."""
-    from clickpath.plans.tasks import load_task, task_id_by_name
 
     tasks = tables.read_tasks(spark, root)
     params = load_task(tasks, task_id_by_name(tasks, ALL_FILTERS_TASK))
@@ -299,12 +305,9 @@ CHECKOUT_FLOW_TASK = "checkout flow"
 
 
 def _session_analysis(spark: SparkSession, root: str, task_name: str, output_root: str | None = None):
-    from clickpath.plans.jobs import SessionAnalysis
-    from clickpath.plans.tasks import task_id_by_name
-    from clickpath.session import fresh_folder
 
     task_table = tables.read_tasks(spark, root)
-    return SessionAnalysis(
+    return jobs.SessionAnalysis(
         spark,
         tables.read_raw_actions(spark, root),
         tables.read_users(spark, root),
@@ -341,48 +344,37 @@ def sink_top10_category_session(spark: SparkSession, root: str) -> DataFrame:
 
 def page_flow_job(spark: SparkSession, root: str) -> DataFrame:
     """The checkout-flow request run end to end: its conversion rows as written."""
-    from clickpath.plans.jobs import run_page_flow
-    from clickpath.plans.tasks import task_id_by_name
-    from clickpath.session import fresh_folder
 
     task_table = tables.read_tasks(spark, root)
     task_id = task_id_by_name(task_table, CHECKOUT_FLOW_TASK)
-    return run_page_flow(spark, tables.read_raw_actions(spark, root), task_table, task_id,
+    return jobs.run_page_flow(spark, tables.read_raw_actions(spark, root), task_table, task_id,
                          fresh_folder(spark, "results"))
 
 
 def session_analysis_all_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Every session request of the task table run; invalid ones rejected."""
-    from clickpath.plans.jobs import run_all_session_tasks
-    from clickpath.session import fresh_folder
 
-    return run_all_session_tasks(spark, tables.read_raw_actions(spark, root), tables.read_users(spark, root),
+    return jobs.run_all_session_tasks(spark, tables.read_raw_actions(spark, root), tables.read_users(spark, root),
                                  tables.read_tasks(spark, root), fresh_folder(spark, "results"))
 
 
 def page_flow_all_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Every valid page-flow request of the task table run; their rows together."""
-    from clickpath.plans.jobs import run_all_page_tasks
-    from clickpath.session import fresh_folder
 
-    return run_all_page_tasks(spark, tables.read_raw_actions(spark, root), tables.read_tasks(spark, root),
+    return jobs.run_all_page_tasks(spark, tables.read_raw_actions(spark, root), tables.read_tasks(spark, root),
                               fresh_folder(spark, "results"))
 
 
 def ingest_action_log(spark: SparkSession, root: str) -> DataFrame:
     """The action log loaded into a date-partitioned table, read back."""
-    from clickpath.plans.ingest import ingest_action_log as ingest
-    from clickpath.plans.ingest import read_action_table
-    from clickpath.session import fresh_folder
 
     target = fresh_folder(spark, "actions")
-    ingest(tables.read_raw_actions(spark, root), f"{target}/actions", f"{target}/quarantine")
-    return read_action_table(spark, f"{target}/actions")
+    ingest.ingest_action_log(tables.read_raw_actions(spark, root), f"{target}/actions", f"{target}/quarantine")
+    return ingest.read_action_table(spark, f"{target}/actions")
 
 
-def _derby_url(spark: SparkSession, label: str) -> str:
+def _derby_url(label: str) -> str:
     """An in-process database for the connector reports (visible in local mode only)."""
-    import uuid
 
     return f"jdbc:derby:memory:{label}_{uuid.uuid4().hex};create=true"
 
@@ -392,32 +384,25 @@ _DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
 def jdbc_append(spark: SparkSession, root: str) -> DataFrame:
     """The product table appended to an empty database table, read back."""
-    from clickpath.plans.sinks import jdbc_append as append
-    from clickpath.sources.jdbc import read_jdbc_table
 
-    url = _derby_url(spark, "products")
-    append(tables.read_products(spark, root), url, "product_info", _DERBY)
-    return read_jdbc_table(spark, url, "product_info", _DERBY).select("product_id", "product_name", "extend_info")
+    url = _derby_url("products")
+    sinks.jdbc_append(tables.read_products(spark, root), url, "product_info", _DERBY)
+    return jdbc.read_jdbc_table(spark, url, "product_info", _DERBY).select("product_id", "product_name", "extend_info")
 
 
 def jdbc_read_task(spark: SparkSession, root: str) -> DataFrame:
     """The checkout-flow request fetched by id from a database copy of the task table."""
-    from clickpath.plans.sinks import jdbc_append as append
-    from clickpath.plans.tasks import task_id_by_name
-    from clickpath.sources.jdbc import jdbc_read_task as read_task
 
     task_table = tables.read_tasks(spark, root)
-    url = _derby_url(spark, "tasks")
-    append(task_table, url, "task", _DERBY)
-    return read_task(spark, url, task_id_by_name(task_table, CHECKOUT_FLOW_TASK), _DERBY)
+    url = _derby_url("tasks")
+    sinks.jdbc_append(task_table, url, "task", _DERBY)
+    return jdbc.jdbc_read_task(spark, url, task_id_by_name(task_table, CHECKOUT_FLOW_TASK), _DERBY)
 
 
 # --- streaming ------------------------------------------------------------------------
 
 
 def _stream_folder(spark: SparkSession, root: str, label: str):
-    from clickpath.session import fresh_folder
-    from clickpath.streaming.source import read_action_stream
 
     folder = fresh_folder(spark, label)
     stream = read_action_stream(spark, root, f"{tables.ACTION_TABLE}.parquet")
@@ -426,7 +411,6 @@ def _stream_folder(spark: SparkSession, root: str, label: str):
 
 def streaming_category_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running category counts once the whole action log has streamed in."""
-    from clickpath.streaming import jobs as streaming
 
     folder, stream = _stream_folder(spark, root, "stream-categories")
     streaming.run_to_end(streaming.start_category_counts(stream, f"{folder}/result", f"{folder}/checkpoint",
@@ -436,7 +420,6 @@ def streaming_category_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_session_summary(spark: SparkSession, root: str) -> DataFrame:
     """Session summaries once the whole action log has streamed in."""
-    from clickpath.streaming import jobs as streaming
 
     folder, stream = _stream_folder(spark, root, "stream-sessions")
     streaming.run_to_end(streaming.start_session_summaries(stream, f"{folder}/changelog", f"{folder}/checkpoint",
@@ -446,7 +429,6 @@ def streaming_session_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_page_split_counts(spark: SparkSession, root: str) -> DataFrame:
     """Checkout-flow match counts once the whole action log has streamed in."""
-    from clickpath.streaming import jobs as streaming
 
     folder, stream = _stream_folder(spark, root, "stream-pages")
     streaming.run_to_end(streaming.start_page_split_counts(stream, CHECKOUT_FLOW, f"{folder}/state",
@@ -456,7 +438,6 @@ def streaming_page_split_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_ingest_action_log(spark: SparkSession, root: str) -> DataFrame:
     """The canonical action table once the whole action log has streamed in."""
-    from clickpath.streaming import jobs as streaming
 
     folder, stream = _stream_folder(spark, root, "stream-ingest")
     streaming.run_to_end(streaming.start_action_ingest(stream, f"{folder}/actions", f"{folder}/quarantine",
@@ -473,7 +454,6 @@ def product_analysis_job(spark: SparkSession, root: str) -> DataFrame:
     The task table holds no product requests yet, so the report applies the month
     window directly; :func:`clickpath.plans.jobs.run_product_analysis` runs a request.
     """
-    from clickpath.operators import products
 
     clicks = products.city_product_clicks(actions_between(spark, root, MONTH))
     return products.top_products_per_city(clicks, tables.read_products(spark, root))

@@ -56,7 +56,8 @@ def read_tasks(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, TASK_TABLE)
 
 
-def _as_date(value: str | dt.date | None) -> dt.date | None:
+def as_date(value: str | dt.date | None) -> dt.date | None:
+    """A date bound given as a date or ``yyyy-MM-dd`` text (None stays None)."""
     if value is None or isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(value)
@@ -69,7 +70,7 @@ def date_range_condition(date_text, start: str | dt.date | None, end: str | dt.d
     partitions outside the range are skipped); the typed comparison keeps the result
     exact for any value that reads as a date.
     """
-    start, end = _as_date(start), _as_date(end)
+    start, end = as_date(start), as_date(end)
     condition = F.lit(True)
     typed = log_date(date_text)
     if start is not None:
