@@ -188,3 +188,15 @@ def cohort_actions(actions: DataFrame, cohort: DataFrame) -> DataFrame:
     """
     columns = actions.columns
     return actions.join(cohort.select("session_id"), "session_id", "left_semi").select(*columns)
+
+
+def actions_of_chosen_sessions(actions: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Every action of a few chosen sessions, each log row once.
+
+    ``chosen`` must be bounded by construction (a sample of at most ``size`` sessions,
+    or ``k`` sessions for each of ``n`` categories), so it is broadcast and the action
+    log is filtered where it lies, without shuffling it.
+    """
+    columns = actions.columns
+    few = F.broadcast(chosen.select("session_id").distinct())
+    return actions.join(few, "session_id", "left_semi").select(*columns)

@@ -128,7 +128,7 @@ class SessionAnalysis:
         extract = self.write_session_random_extract() if extract is None else extract
         leaders = self.write_top10_category_session() if leaders is None else leaders
         chosen = extract.select("session_id").union(leaders.select("session_id")).distinct()
-        details = sessions.cohort_actions(self.actions, chosen)
+        details = sessions.actions_of_chosen_sessions(self.actions, chosen)
         return self._replace(sinks.session_detail_rows(details), sinks.SESSION_DETAIL)
 
     def run(self) -> DataFrame:

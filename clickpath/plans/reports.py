@@ -248,7 +248,7 @@ def top_sessions_per_category(spark: SparkSession, root: str) -> DataFrame:
 def top_session_details(spark: SparkSession, root: str) -> DataFrame:
     """Every month action of the sessions leading any top category, each row once."""
     leaders = categories.top_sessions_per_category(_month_top_clicks(spark, root))
-    return sessions.cohort_actions(actions_between(spark, root, MONTH), leaders.select("session_id").distinct())
+    return sessions.actions_of_chosen_sessions(actions_between(spark, root, MONTH), leaders)
 
 
 # --- sampling -------------------------------------------------------------------------
@@ -269,7 +269,7 @@ def stratified_session_sample(spark: SparkSession, root: str) -> DataFrame:
 def sampled_session_details(spark: SparkSession, root: str) -> DataFrame:
     """Every two-day action of the sampled sessions."""
     sample = _two_day_sample(spark, root).select("session_id")
-    return sessions.cohort_actions(actions_between(spark, root, TWO_DAYS), sample)
+    return sessions.actions_of_chosen_sessions(actions_between(spark, root, TWO_DAYS), sample)
 
 
 # --- page flow ------------------------------------------------------------------------
