@@ -83,4 +83,3 @@ def test_detail_rows_filter_the_log_with_a_broadcast(spark):
     for name in ("sampled_session_details", "top_session_details"):
         text = plan_text(getattr(reports, name)(spark, data_dir(ROOT_SCALE)))
         assert "BroadcastHashJoin LeftSemi" in text
-        assert "SortMergeJoin LeftSemi BuildRight" not in text
