@@ -68,6 +68,29 @@ def category_counts(actions: DataFrame) -> DataFrame:
     )
 
 
+def session_category_mentions(actions: DataFrame) -> DataFrame:
+    """Click, order and payment mentions per (session, category): one pre-aggregate from
+    which both the category totals and the per-session clicks follow."""
+    kind = F.col("kind")
+    return category_events(actions).groupBy("session_id", "category_id").agg(
+        F.count_if(kind == "click").alias("click_count"),
+        F.count_if(kind == "order").alias("order_count"),
+        F.count_if(kind == "pay").alias("pay_count"),
+    )
+
+
+def category_totals(mentions: DataFrame) -> DataFrame:
+    """:func:`category_counts` from per-session mentions."""
+    return mentions.groupBy("category_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ["click_count", "order_count", "pay_count"]]
+    )
+
+
+def session_clicks(mentions: DataFrame) -> DataFrame:
+    """:func:`session_category_clicks` from per-session mentions."""
+    return mentions.where(F.col("click_count") > 0).select("category_id", "session_id", "click_count")
+
+
 def category_click_counts(actions: DataFrame) -> DataFrame:
     """Click rows per clicked category; a null category is no click."""
     return (

@@ -66,6 +66,7 @@ class SessionAnalysis:
         self.actions = normalize.normalize_actions(self.raw_in_range, self.observation)
         self.users = users
         self._cohort = None
+        self._mentions = None
 
     @property
     def cohort(self) -> DataFrame:
@@ -111,14 +112,22 @@ class SessionAnalysis:
     def cohort_actions(self) -> DataFrame:
         return sessions.cohort_actions(self.actions, self.cohort)
 
+    @property
+    def mentions(self) -> DataFrame:
+        """Category mentions per cohort session and category, computed once (one shuffle
+        of the cohort's actions) and checkpointed; far smaller than the actions."""
+        if self._mentions is None:
+            self._mentions = categories.session_category_mentions(self.cohort_actions()).checkpoint(eager=True)
+        return self._mentions
+
     def write_top10_category(self) -> DataFrame:
-        counts = categories.category_counts(self.cohort_actions())
+        counts = categories.category_totals(self.mentions)
         top = categories.top_categories(counts, self.settings.top_n)
         return self._replace(sinks.top10_category_rows(top), sinks.TOP10_CATEGORY)
 
     def write_top10_category_session(self, top: DataFrame | None = None) -> DataFrame:
         top = self.write_top10_category() if top is None else top
-        clicks = categories.session_category_clicks(self.cohort_actions())
+        clicks = categories.session_clicks(self.mentions)
         leading = categories.top_category_session_clicks(clicks, top)
         best = categories.top_sessions_per_category(leading, self.settings.top_k)
         return self._replace(sinks.top10_category_session_rows(best), sinks.TOP10_CATEGORY_SESSION)

@@ -83,3 +83,13 @@ def test_detail_rows_filter_the_log_with_a_broadcast(spark):
     for name in ("sampled_session_details", "top_session_details"):
         text = plan_text(getattr(reports, name)(spark, data_dir(ROOT_SCALE)))
         assert "BroadcastHashJoin LeftSemi" in text
+
+
+def test_mentions_pre_aggregate_equals_direct_counts(spark):
+    from clickpath.operators import categories
+    from tests.compare import spark_rows
+
+    actions = reports.cohort_actions(spark, data_dir("odd"))
+    mentions = categories.session_category_mentions(actions)
+    assert spark_rows(categories.category_totals(mentions)) == spark_rows(categories.category_counts(actions))
+    assert spark_rows(categories.session_clicks(mentions)) == spark_rows(categories.session_category_clicks(actions))
