@@ -35,11 +35,13 @@ def _typed_columns() -> list[Column]:
     return [typed.get(name, F.col(name)) for name in ACTION_COLUMNS]
 
 
-def normalize_actions(raw_actions: DataFrame, observation: Observation | None = None) -> DataFrame:
+def normalize_actions(raw_actions: DataFrame, observation: Observation | str | None = None) -> DataFrame:
     """Usable raw rows as typed actions; repeated rows stay repeated.
 
-    Pass an :class:`~pyspark.sql.Observation` to receive, once the result has been
-    computed, ``rows`` (raw rows read) and ``dropped`` (rows rejected).
+    ``observation`` reports ``rows`` (raw rows read) and ``dropped`` (rows rejected)
+    once the result has been computed: an :class:`~pyspark.sql.Observation` receives
+    them directly; a name publishes them under that name to Spark's query listeners
+    and event log on every action.
     """
     flagged = raw_actions.withColumn("_time", action_time_or_null(F.col("action_time"))).withColumn(
         "_reason", rejection_reason(F.col("_time"))

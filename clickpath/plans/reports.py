@@ -116,9 +116,13 @@ def scan_catalog_table(spark: SparkSession, root: str) -> DataFrame:
     return tables.scan_catalog_table(spark, tables.ACTION_TABLE)
 
 
+DROPPED_ROWS_METRIC = "normalize_actions"
+
+
 def normalize_actions(spark: SparkSession, root: str) -> DataFrame:
-    """The whole action log as typed actions."""
-    return normalize.normalize_actions(tables.read_raw_actions(spark, root))
+    """The whole action log as typed actions; the dropped-row count is published to
+    Spark's listeners as the observed metric ``normalize_actions``."""
+    return normalize.normalize_actions(tables.read_raw_actions(spark, root), DROPPED_ROWS_METRIC)
 
 
 def action_log_rejects(spark: SparkSession, root: str) -> DataFrame:
