@@ -10,6 +10,7 @@ back from the tables just written, so nothing is computed twice.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -61,7 +62,7 @@ class SessionAnalysis:
         self.task_id = int(self.params.task_id)
         self.output_root = output_root
         self.settings = settings
-        self.observation = Observation(f"actions_{self.task_id}")
+        self.observation = Observation(f"actions_{self.task_id}_{uuid.uuid4().hex}")
         self.raw_in_range = scan_actions_by_date(raw_actions, self.params.start_date, self.params.end_date)
         self.actions = normalize.normalize_actions(self.raw_in_range, self.observation)
         self.users = users

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -146,11 +145,12 @@ DELTA_STATE_SCHEMA = "from_page bigint, to_page bigint, delta bigint, batch_id b
 
 
 def _read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A state table, or an empty frame before its first write."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _create_state(spark: SparkSession, path: str, schema: str, *partitions: str) -> None:
+    """Create an empty state table (kept as it is if it already exists)."""
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partitions).parquet(path)
 
 
 def _pair_counts(visits: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -215,6 +215,10 @@ def start_page_split_counts(raw_stream: DataFrame, flow: Sequence[int], state_pa
         "session_id", "action_time", "page_id"
     )
     state = state_path.rstrip("/")
+    spark = raw_stream.sparkSession
+    _create_state(spark, f"{state}/visits", VISIT_STATE_SCHEMA, "day", "batch_id")
+    _create_state(spark, f"{state}/days", DAY_STATE_SCHEMA, "batch_id")
+    _create_state(spark, f"{state}/deltas", DELTA_STATE_SCHEMA, "batch_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
