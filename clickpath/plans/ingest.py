@@ -17,8 +17,15 @@ from clickpath.schemas import ACTION_COLUMNS, ACTION_SCHEMA, RAW_ACTION_COLUMNS,
 
 
 def _replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Replace the partitions present in ``rows``.
+
+    The rebalance hint shuffles rows by partition value with adaptive sizing: a busy
+    day is split over several writers and quiet days are merged, so each date gets a
+    few well-sized files instead of one small file per task.
+    """
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", *columns)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*columns)
         .parquet(path)

@@ -53,6 +53,7 @@ def start_action_ingest(raw_stream: DataFrame, table_path: str, quarantine_path:
         ]:
             (
                 rows.select("*", tagged_id)
+                .hint("rebalance", "date")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("date", "batch_id")
