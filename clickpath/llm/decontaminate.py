@@ -25,6 +25,7 @@ REPEATS = 8
 SAMPLES = 4  # notes compared per repeat
 LEAST_WORDS = 8  # shorter items are common phrases and are not searched
 _BLANKS = np.zeros(64, np.uint64)
+PIECE_BYTES = 512 << 10  # of text searched at once, so that its hashes stay in the processor's cache
 BLOCK_BYTES = 8 << 20  # of benchmark text searched for in one pass
 
 
@@ -59,13 +60,13 @@ def _notes(words: np.ndarray, at: np.ndarray, seed: int, steps: list[int], known
     step = 0
     for k, sampled in enumerate(steps):
         while step < sampled:
-            now = now + ((bits[now] >> np.uint64(63 - step)) & np.uint64(1)).astype(np.int32)
+            now = now + ((bits[now] >> np.uint64(63 - step)) & np.uint64(1)).view(np.int64)
             step += 1
         note = (note + words[now]) * np.uint64(0x9E3779B97F4A7C15)
         every.append(note)
         if known is not None:
             quick, exact = known[k]
-            keep = np.flatnonzero(quick[note >> np.uint64(48)])
+            keep = np.flatnonzero(quick[(note >> np.uint64(48)).view(np.int64)])
             keep = keep[exact[np.minimum(np.searchsorted(exact, note[keep]), len(exact) - 1)] == note[keep]]
             at, now, note = at[keep], now[keep], note[keep]
     return at, every, note
@@ -107,7 +108,7 @@ class Index:
             for seed, steps, members in _plans(self.items):
                 rows = []
                 for i in members:
-                    rows.append(np.array(_notes(np.r_[self.items[i], _BLANKS], np.zeros(1, np.int32), seed, steps, None)[1])[:, 0])
+                    rows.append(np.array(_notes(np.r_[self.items[i], _BLANKS], np.zeros(1, np.int64), seed, steps, None)[1])[:, 0])
                 notes = np.array(rows)
                 by_note: dict[int, list[int]] = {}
                 for i, note in zip(members, notes[:, -1].tolist(), strict=True):
@@ -120,7 +121,7 @@ class Index:
         found: list[dict[int, int]] = [{} for _ in range(len(offsets) - 1)]
         if not len(hashes):
             return found
-        padded, places = np.r_[hashes, _BLANKS], np.arange(len(hashes), dtype=np.int32)
+        padded, places = np.r_[hashes, _BLANKS], np.arange(len(hashes))
         candidates = set()
         with np.errstate(over="ignore"):
             for seed, steps, known, by_note in self.repeats:
@@ -172,5 +173,5 @@ def with_leaks(documents: DataFrame, benchmark: DataFrame, carry: list[str] | No
             found = [[{"item_id": i, "distance": d} for i, d in sorted(row.items())] for row in shared.value.search(data, offsets)]
             return [pa.array(found, pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())])))]
 
-        out = texts.append(out, kind, work).withColumn("leaks so far", F.concat("leaks so far", "leaks")).drop("leaks")
+        out = texts.append(out, kind, work, size=PIECE_BYTES).withColumn("leaks so far", F.concat("leaks so far", "leaks")).drop("leaks")
     return out.select(*carry, F.col("leaks so far").alias("leaks"))

@@ -5,13 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm import bpe, decontaminate, near_dedup, quality, toxicity
+from clickpath.llm import bpe, decontaminate, html_text, language_id, near_dedup, quality, top_k, toxicity, url_filter
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+#: Host and path of urls that are judged by rule, whatever their host's reputation.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path, matching rule and verdict. Pages labelled as of low quality count against their hosts."""
+    outcomes = _read(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), (1 - F.col("quality")).alias("bad"))
+    return url_filter.judge_urls(_read(spark, folder, "pages"), outcomes, URL_RULES)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text and its length."""
+    found = html_text.with_main_text(_read(spark, folder, "pages"), carry=["page_id", "url"])
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language. One document in three is held out: its lang is never learnt from."""
+    documents = _read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language_id.fit_languages(documents.filter(~held_out))
+    return language_id.languages(documents, model, carry=["doc_id"]).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, among all."""
+    vectors = _read(spark, folder, "embeddings")
+    return top_k.nearest(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count, and digests of its token ids and of the text decoded from them."""
     vocabulary = bpe.read_vocabulary()
