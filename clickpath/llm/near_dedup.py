@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql import Window
 
 from clickpath.llm import texts
+from clickpath.llm.membership import within
 from clickpath.session import fresh_folder
 
 SLOTS = 128  # a power of two
@@ -254,7 +255,7 @@ def _components(documents: DataFrame, classes: DataFrame, words: int, percent: i
     members = placed.join(met, "node").select("bucket", "node", "n", F.col("node").alias("component"), F.struct((-F.col("met")).alias("rank"), "node").alias("turn"), F.lit(True).alias("leads"), (F.col("n") * 100 / percent).alias("reach"))
     members = _written(members, folder)
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
-    packed = documents.join(wanted, "doc_id", "left_semi").mapInArrow(partial(_packed_sets, words=words), "node long, elements binary")
+    packed = within(documents, wanted).mapInArrow(partial(_packed_sets, words=words), "node long, elements binary")
     sets = _written(packed.dropDuplicates(["node"]), folder)
     links, rest = _compared(members, sets, 1, percent)
     labels = connected_components(links, folder)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.llm import texts
+from clickpath.llm.membership import within
 from clickpath.session import fresh_folder
 
 ORDER = 4
@@ -112,7 +113,7 @@ def judged(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     documents = documents.select("doc_id", "lang", "text")
     good = labels.filter("quality = 1").select("doc_id").distinct()
-    model = train(documents.join(good, "doc_id", "left_semi"))
+    model = train(within(documents, good).select("text"))
     folder = fresh_folder(documents.sparkSession, "quality")
     scored = perplexity(documents, model, ["doc_id", "lang"])
     scored.write.parquet(f"{folder}/scored")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickpath.llm import bpe, decontaminate, near_dedup, quality
 from clickpath.llm import toxicity as toxic
+from clickpath.llm.membership import without
 from clickpath.session import fresh_folder
 
 
@@ -23,13 +24,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose perplexity lies outside the bounds of their language go."""
     judged = quality.judged(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(judged.filter("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, judged.filter("not kept").select("doc_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a similarity of 0.8 or more, the one of the smallest doc_id stays."""
     others = near_dedup.near_duplicates(docs, shingle_words=5).filter("not kept").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, others)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
