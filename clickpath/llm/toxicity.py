@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from clickpath.llm import texts
 
-SAMPLE_ROWS = 2000  # labelled texts of each class that the model is fitted on, at most
+SAMPLE_ROWS = 1200  # labelled texts of each class that the model is fitted on, at most
 LANDMARKS = 36
 SUBSEQUENCE = 3  # letters
 DECAY = 0.6  # per letter spanned
@@ -161,7 +162,7 @@ def _insults(bad: list[set[str]], good: list[set[str]]) -> list[str]:
     First come single words that are telling on their own. Each next one is judged by the texts that those before it leave unexplained, so a stem
     stands for all its endings and rare insults get their turn.
     """
-    units = lambda words: {u for w in words for u in (w, w[:4], w[:5], w[:6]) if len(u) > SUBSEQUENCE}
+    units = lambda words: {sys.intern(u) for w in words for u in (w, w[:4], w[:5], w[:6]) if len(u) > SUBSEQUENCE}
     left, in_good = [units(d) for d in bad], Counter(u for d in good for u in units(d))
     in_bad = Counter(w for d in bad for w in d if len(w) > SUBSEQUENCE)
     telling = {w: n * math.log((n + 0.1) / (len(bad) + 1) * (len(good) + 1) / (in_good[w] + 0.5)) for w, n in in_bad.items() if n >= 3}
