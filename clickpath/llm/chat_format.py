@@ -25,7 +25,7 @@ PACK_CHARS = 200_000  # a pack ends with the conversation that reaches this
 TURN, TEXT, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
 #: Strings that chat templates treat as control tokens, after their first character; backslashes before the rest make them plain text.
-_REST = r"(?=/?s>|/?INST\]|/?SYS>>|</?SYS>>|\|\w+\|>)"
+_REST = r"(?=/?s>|/?INST\]|/?SYS>>|\|\w+\|>)"
 _CONTROL = re.compile(r"([<\[])(\\*)" + _REST)
 _ESCAPED = re.compile(r"([<\[])\\(\\*)" + _REST)
 

@@ -16,11 +16,11 @@ def _split(frame: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, Colum
     """The frame with its bit maps, and whether a row's id may be in the list."""
     place = lambda value: F.pmod(F.xxhash64(value.cast("long")), F.lit(BITS))
     listed = place(ids[key])
-    maps = ids.groupBy(F.bitmap_bucket_number(listed).alias("map number")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(listed)).alias("map"))
+    maps = ids.groupBy(F.bitmap_bucket_number(listed).alias("id map number")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(listed)).alias("id map"))
     own = place(frame[key])
     position = F.bitmap_bit_position(own)
-    byte = F.conv(F.hex(F.substring("map", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    joined = frame.join(F.broadcast(maps), F.bitmap_bucket_number(own) == F.col("map number"), "left")
+    byte = F.conv(F.hex(F.substring("id map", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    joined = frame.join(F.broadcast(maps), F.bitmap_bucket_number(own) == F.col("id map number"), "left")
     return joined, F.coalesce(F.floor(byte / F.pow(F.lit(2), position % 8)) % 2 == 1, F.lit(False))
 
 

@@ -31,6 +31,7 @@ DECAY = 0.6  # per letter spanned
 CLEAN = -1.0
 LONGEST = 24  # letters compared at once; longer words are scored in overlapping parts
 
+_ALPHANUMERIC = np.array([chr(i).isalnum() or chr(i) == "^" for i in range(128)])
 _SPACED_OUT = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 
 
@@ -50,8 +51,12 @@ def _letters(words: list[str]) -> np.ndarray:
 
 
 def _anchored(words: list[str]) -> np.ndarray:
-    """The letters with a sign before the first, which lets word beginnings match as such."""
-    return _letters([f"^{w}" for w in words])
+    """The letters with a mark before the first, which lets word beginnings match as such.
+
+    Signs become 0, which matches nothing: they only widen the gap between letters.
+    """
+    letters = _letters([f"^{w}" for w in words])
+    return np.where((letters < 128) & ~_ALPHANUMERIC[np.minimum(letters, 127)], 0, letters)
 
 
 def _shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
