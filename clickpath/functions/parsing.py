@@ -8,10 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A usable action time: yyyy-MM-dd, one space, a one- or two-digit hour, then mm:ss.
-ACTION_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{1,2}:\d{2}:\d{2}$"
+ACTION_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{1,2}:\d{2}:\d{2}\z"
 
 # One item of a comma-separated id list after trimming: a base-10 integer.
-INTEGER_ITEM_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_ITEM_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def action_time_or_null(text: Column) -> Column:

@@ -49,7 +49,7 @@ def hourly_sample_quota(per_hour: DataFrame, size: int = 100) -> DataFrame:
         .withColumn("n_day", F.sum("n_hour").over(Window.partitionBy("start_date")).cast("bigint"))
         .withColumn("per_day", per_day.cast("bigint"))
         .withColumn("quota", F.least(F.col("n_hour"), int_div(F.col("n_hour") * F.col("per_day"), F.col("n_day"))))
-        .select("start_date", "start_hour", "n_hour", "n_day", "per_day", "quota")
+        .select("start_date", "start_hour", "n_hour", "n_day", "per_day", F.col("quota").alias("quota", metadata={"sample_size": size}))
     )
 
 
@@ -58,17 +58,20 @@ def sample_key(seed: int) -> F.Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col("session_id")))
 
 
-def stratified_session_sample(sessions: DataFrame, quotas: DataFrame, size: int = 100, seed: int = 42) -> DataFrame:
+def stratified_session_sample(sessions: DataFrame, quotas: DataFrame, seed: int = 42) -> DataFrame:
     """Exactly ``quota`` sessions from each stratum, without replacement.
 
     The quota table holds at most 24 rows per day of the request, so it is broadcast.
-    The redundant ``rank <= size`` bound (every quota is at most ``size``) lets Spark
-    keep at most ``size`` rows per stratum in each task before the shuffle, so a busy
-    hour never moves all its sessions.
+    No quota exceeds the sample size that :func:`hourly_sample_quota` notes on its column;
+    that bound lets Spark keep at most so many rows per stratum in each task before the
+    shuffle, so a busy hour never moves all its sessions.
     """
     strata = with_start_stratum(sessions).join(
         F.broadcast(quotas.select("start_date", "start_hour", "quota")), ["start_date", "start_hour"]
     )
     window = Window.partitionBy("start_date", "start_hour").orderBy(sample_key(seed), F.col("session_id"))
     ranked = strata.withColumn("_draw", F.row_number().over(window))
-    return ranked.where((F.col("_draw") <= F.col("quota")) & (F.col("_draw") <= size)).select(*SAMPLE_COLUMNS)
+    size = quotas.schema["quota"].metadata.get("sample_size")
+    if size is not None:
+        ranked = ranked.where(F.col("_draw") <= size)
+    return ranked.where(F.col("_draw") <= F.col("quota")).select(*SAMPLE_COLUMNS)

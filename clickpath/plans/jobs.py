@@ -105,7 +105,7 @@ class SessionAnalysis:
     def sample(self) -> DataFrame:
         size, seed = self.settings.sample_size, self.settings.seed
         quotas = sampling.hourly_sample_quota(sampling.sessions_per_hour(self.cohort), size)
-        return sampling.stratified_session_sample(self.cohort, quotas, size, seed)
+        return sampling.stratified_session_sample(self.cohort, quotas, seed)
 
     def write_session_random_extract(self) -> DataFrame:
         return self._replace(sinks.session_random_extract_rows(self.sample()), sinks.SESSION_RANDOM_EXTRACT)
@@ -115,10 +115,14 @@ class SessionAnalysis:
 
     @property
     def mentions(self) -> DataFrame:
-        """Category mentions per cohort session and category, computed once (one shuffle
-        of the cohort's actions) and checkpointed; far smaller than the actions."""
+        """Category mentions per cohort session and category, computed once and checkpointed.
+
+        The actions are counted before the cohort is joined, so a session with a large
+        share of the log reaches the join as one row per category."""
         if self._mentions is None:
-            self._mentions = categories.session_category_mentions(self.cohort_actions()).checkpoint(eager=True)
+            self._mentions = sessions.cohort_actions(
+                categories.session_category_mentions(self.actions), self.cohort
+            ).checkpoint(eager=True)
         return self._mentions
 
     def write_top10_category(self) -> DataFrame:

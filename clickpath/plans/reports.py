@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import uuid
 
-from clickpath.operators import categories, normalize, pages, products, sampling, sessions, stats
+from clickpath.operators import categories, journeys, normalize, pages, products, sampling, sessions, stats
 from clickpath.operators.sessions import CohortFilter
 from clickpath.plans import ingest, jobs, sinks
 from clickpath.plans.tasks import decode_task_params as _decode
@@ -37,6 +37,10 @@ CITIES = ("Anou", "Ninganmei", "Jinkaida")
 SEX = "female"
 KEYWORDS = ("sushi", "堡火电", "coffee")
 CATEGORY_IDS = tuple(range(1, 11))
+# The request whose dates the product report covers.
+PRODUCT_TASK = "month products"
+# Files of the action log that a stream takes up at once.
+FILES_PER_BATCH = 32
 # The target page flow of the checkout report.
 CHECKOUT_FLOW = (1, 2, 3, 4, 5)
 # The task whose parameters the combined-filter report applies.
@@ -78,7 +82,7 @@ def _month_top(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _month_top_clicks(spark: SparkSession, root: str) -> DataFrame:
-    clicks = categories.session_category_clicks(_month_cohort_actions(spark, root))
+    clicks = session_category_clicks(spark, root)
     return categories.top_category_session_clicks(clicks, _month_top(spark, root))
 
 
@@ -238,7 +242,8 @@ def top10_categories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_category_clicks(spark: SparkSession, root: str) -> DataFrame:
-    return categories.session_category_clicks(_month_cohort_actions(spark, root))
+    clicks = categories.session_category_clicks(actions_between(spark, root, MONTH))
+    return sessions.cohort_actions(clicks, cohort_between(spark, root, MONTH)).select("category_id", "session_id", "click_count")
 
 
 def top_category_session_clicks(spark: SparkSession, root: str) -> DataFrame:
@@ -409,7 +414,7 @@ def jdbc_read_task(spark: SparkSession, root: str) -> DataFrame:
 def _stream_folder(spark: SparkSession, root: str, label: str):
 
     folder = fresh_folder(spark, label)
-    stream = read_action_stream(spark, root, f"{tables.ACTION_TABLE}.parquet")
+    stream = read_action_stream(spark, f"{root}/{{{tables.ACTION_TABLE}.parquet}}", FILES_PER_BATCH)
     return folder, stream
 
 
@@ -455,9 +460,24 @@ def streaming_ingest_action_log(spark: SparkSession, root: str) -> DataFrame:
 def product_analysis_job(spark: SparkSession, root: str) -> DataFrame:
     """The three most clicked products of each city over the reporting month.
 
-    The task table holds no product requests yet, so the report applies the month
-    window directly; :func:`clickpath.plans.jobs.run_product_analysis` runs a request.
+    The month comes from a request of the product task table;
+    :func:`clickpath.plans.jobs.run_product_analysis` writes any request's result.
     """
 
-    clicks = products.city_product_clicks(actions_between(spark, root, MONTH))
+    requests = tables.read_tasks(spark, root, tables.PRODUCT_TASK_TABLE)
+    params = load_task(requests, task_id_by_name(requests, PRODUCT_TASK), "product")
+    clicks = products.city_product_clicks(actions_between(spark, root, (params.start_date, params.end_date)))
     return products.top_products_per_city(clicks, tables.read_products(spark, root))
+
+
+# --- journeys -------------------------------------------------------------------------
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many users come back on each later day, over the whole log."""
+    return journeys.user_retention(normalize.normalize_actions(tables.read_raw_actions(spark, root)))
+
+
+def category_purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions that clicked, then ordered, then paid for each category, over the whole log."""
+    return journeys.category_purchase_funnel(normalize.normalize_actions(tables.read_raw_actions(spark, root)))

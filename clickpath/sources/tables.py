@@ -17,6 +17,7 @@ from clickpath.schemas import PRODUCT_SCHEMA, RAW_ACTION_SCHEMA, TASK_SCHEMA, US
 ACTION_TABLE = "user_visit_action"
 USER_TABLE = "user_info"
 PRODUCT_TABLE = "product_info"
+PRODUCT_TASK_TABLE = "product_task"
 TASK_TABLE = "task"
 
 _SCHEMAS = {
@@ -24,6 +25,7 @@ _SCHEMAS = {
     USER_TABLE: USER_SCHEMA,
     PRODUCT_TABLE: PRODUCT_SCHEMA,
     TASK_TABLE: TASK_SCHEMA,
+    PRODUCT_TASK_TABLE: TASK_SCHEMA,
 }
 
 
@@ -51,9 +53,9 @@ def read_products(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, PRODUCT_TABLE)
 
 
-def read_tasks(spark: SparkSession, root: str) -> DataFrame:
-    """The analysts' requests, one row per task."""
-    return _read(spark, root, TASK_TABLE)
+def read_tasks(spark: SparkSession, root: str, table: str = TASK_TABLE) -> DataFrame:
+    """The analysts' requests, one row per task; requests for product analysis have a table of their own."""
+    return _read(spark, root, table)
 
 
 def as_date(value: str | dt.date | None) -> dt.date | None:

@@ -157,7 +157,7 @@ def test_sample_takes_exactly_the_quota_in_hash_order(spark):
     rows += [r for i in range(10) for r in session_rows(f"t{i:02d}", seconds=[0], start="2026-11-05 11:00:00")]
     summary = sessions.session_profiles(typed(spark, rows))
     quotas = sampling.hourly_sample_quota(sampling.sessions_per_hour(summary), 8)
-    sample = sampling.stratified_session_sample(summary, quotas, 8, 42).collect()
+    sample = sampling.stratified_session_sample(summary, quotas, 42).collect()
     hours = sorted(r["start_hour"] for r in sample)
     assert hours == [10] * 6 + [11] * 2
     import hashlib

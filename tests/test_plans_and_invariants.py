@@ -73,7 +73,7 @@ def test_sample_is_repeatable_and_seed_dependent(spark):
     quotas = sampling.hourly_sample_quota(sampling.sessions_per_hour(cohort))
 
     def draw(seed):
-        return sorted(r["session_id"] for r in sampling.stratified_session_sample(cohort, quotas, 100, seed).collect())
+        return sorted(r["session_id"] for r in sampling.stratified_session_sample(cohort, quotas, seed).collect())
 
     assert draw(42) == draw(42)
     assert draw(42) != draw(7)
