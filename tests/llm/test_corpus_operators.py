@@ -99,10 +99,10 @@ def test_edit_distance(item, window, edits):
 
 def test_toxicity_finds_disguised_insults(spark):
     # The insults are made up for the test.
-    insults = ["grobnik", "zwack"]
-    rows = [prose(i) + (f" {insults[i % 2]} " if i % 4 == 0 else " ") + prose(i + 500) for i in range(200)]
+    insults = ["grobnik", "zwackel"]
+    rows = [prose(i) + (f" {insults[i // 4 % 2]} " if i % 4 == 0 else " ") + prose(i + 500) for i in range(200)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(160)] + [(160, None), (None, 1)], "doc_id long, toxic int")
-    frame = documents(spark, [*rows, "you grob-nik", "a zw*ack here", *odd_texts()])
+    frame = documents(spark, [*rows, "you grob-nik", "a z.w.a.c.k.e.l here", *odd_texts()])
     scored = toxicity.toxicity(frame.withColumn("score", F.lit("clash")), toxicity.fit_toxicity(frame, labels)).orderBy("doc_id").collect()
     assert [r.predicted for r in scored[160:202]] == [int(i % 4 == 0) for i in range(160, 200)] + [1, 1]
     assert all(0 <= r.score < 0.3 for r in scored[202:])
