@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 #: Bytes of text handled at once inside a task; a longer single text is handled alone.
 PIECE_BYTES = 1 << 20
 
+#: Bytes whose words are hashed at once.
+HASH_BYTES = 1 << 17
+
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -53,6 +56,8 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str | int = "text", size:
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
             yield batch.slice(first, last - first), data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
             first = last
+    # The worker process stays for other tasks; it gives back what this one no longer needs.
+    pa.default_memory_pool().release_unused()
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,11 +96,22 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's lower-cased bytes, from one running sum over all bytes."""
-    up, down = _power_table(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((LOWER[data].astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    """A 64-bit hash of each word's lower-cased bytes, from running sums over blocks of whole words.
+
+    The sums take some fifty times the memory of their bytes, so a very long text is hashed block by block.
+    """
+    hashes = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + HASH_BYTES, "right")))
+        begin, end = starts[first], ends[last - 1]
+        up, down = _power_table(end - begin + 1)
+        sums = np.zeros(end - begin + 1, np.uint64)
+        np.cumsum((LOWER[data[begin:end]].astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
+        here, there = starts[first:last] - begin, ends[first:last] - begin
+        hashes[first:last] = mix((sums[there] - sums[here]) * down[here])
+        first = last
+    return hashes
 
 
 def append(frame: DataFrame, columns: str, work: Callable[[list, np.ndarray, np.ndarray], list[pa.Array]], carry: list[str] | None = None, column: str = "text", size: int = PIECE_BYTES) -> DataFrame:
