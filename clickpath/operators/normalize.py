@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from clickpath.functions.parsing import action_time_or_null, int_items, log_date
 from clickpath.schemas import ACTION_COLUMNS, ID_LIST_COLUMNS, RAW_ACTION_COLUMNS
@@ -55,6 +56,16 @@ def normalize_actions(raw_actions: DataFrame, observation: Observation | str | N
     return flagged.where(F.col("_reason").isNull()).select(*_typed_columns())
 
 
+def is_typed(actions: DataFrame) -> bool:
+    """Whether the frame is already typed, as a loaded action table is."""
+    return isinstance(actions.schema["action_time"].dataType, TimestampNTZType)
+
+
+def usable_actions(actions: DataFrame, observation: Observation | str | None = None) -> DataFrame:
+    """Typed actions from either form of the log: a loaded table as it is, the raw log normalised."""
+    return actions if is_typed(actions) else normalize_actions(actions, observation)
+
+
 def action_log_rejects(raw_actions: DataFrame) -> DataFrame:
     """Raw rows that :func:`normalize_actions` drops, unchanged, with their ``reason``."""
     return (

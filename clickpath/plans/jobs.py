@@ -43,9 +43,10 @@ class SessionJobSettings:
 
 
 def request_actions(raw_actions: DataFrame, params: TaskParams, observation: Observation | None = None) -> DataFrame:
-    """Usable typed actions in the request's date range (an absent bound is open)."""
+    """Usable typed actions in the request's date range (an absent bound is open), from the
+    raw log or from a loaded action table."""
     in_range = scan_actions_by_date(raw_actions, params.start_date, params.end_date)
-    return normalize.normalize_actions(in_range, observation)
+    return normalize.usable_actions(in_range, observation)
 
 
 class SessionAnalysis:
@@ -64,7 +65,7 @@ class SessionAnalysis:
         self.settings = settings
         self.observation = Observation(f"actions_{self.task_id}_{uuid.uuid4().hex}")
         self.raw_in_range = scan_actions_by_date(raw_actions, self.params.start_date, self.params.end_date)
-        self.actions = normalize.normalize_actions(self.raw_in_range, self.observation)
+        self.actions = normalize.usable_actions(self.raw_in_range, self.observation)
         self.users = users
         self._cohort = None
         self._mentions = None
@@ -83,8 +84,11 @@ class SessionAnalysis:
         """Unusable action rows in the request's range.
 
         Counted for free while the cohort is built; when adaptive execution skipped the
-        action scan (an empty user side), they are counted by a two-column scan.
+        action scan (an empty user side), they are counted by a two-column scan. A loaded
+        action table holds none.
         """
+        if normalize.is_typed(self.raw_in_range):
+            return 0
         self.cohort
         try:
             metrics = self.observation.get
@@ -205,7 +209,7 @@ def _requests(tasks: DataFrame, task_type: str) -> list:
     return decoded.select("task_id", "valid").orderBy("task_id").collect()
 
 
-def _run_concurrently(work, items, max_concurrent: int) -> list:
+def run_concurrently(work, items, max_concurrent: int) -> list:
     """Submit independent requests as concurrent Spark jobs from a few driver threads;
     the scheduler shares the executors among them. Results keep the input order."""
     if max_concurrent <= 1 or len(items) <= 1:
@@ -234,7 +238,7 @@ def run_all_session_tasks(spark: SparkSession, raw_actions: DataFrame, users: Da
         counts = {r["table_name"]: r["row_count"] for r in result.collect()}
         return (task_id, "done", *[counts[t] for t in tables])
 
-    rows = _run_concurrently(run_one, _requests(tasks, "session"), max_concurrent)
+    rows = run_concurrently(run_one, _requests(tasks, "session"), max_concurrent)
     return spark.createDataFrame(rows, ALL_SESSION_TASKS_SCHEMA)
 
 
@@ -252,7 +256,7 @@ def run_all_page_tasks(spark: SparkSession, raw_actions: DataFrame, tasks: DataF
         return run_page_flow(spark, raw_actions, tasks, task_id, output_root)
 
     result = spark.createDataFrame([], "task_id bigint, " + pages.RATE_SCHEMA)
-    for part in _run_concurrently(run_one, valid, max_concurrent):
+    for part in run_concurrently(run_one, valid, max_concurrent):
         result = result.unionByName(part)
     return result
 
@@ -260,11 +264,11 @@ def run_all_page_tasks(spark: SparkSession, raw_actions: DataFrame, tasks: DataF
 def run_product_analysis(spark: SparkSession, raw_actions: DataFrame, products: DataFrame, tasks: DataFrame,
                          task_id: int, output_root: str, top_n: int = 3) -> DataFrame:
     """Run one product request: each city's most clicked products in its date range,
-    written to ``area_top_product``; returns them as read back."""
+    written to ``city_top3_product``; returns them as read back."""
     from clickpath.operators import products as product_ops
 
     params = load_task(tasks, task_id, "product")
     actions = request_actions(raw_actions, params)
     top = product_ops.top_products_per_city(product_ops.city_product_clicks(actions), products, top_n)
     tagged = top.withColumn("task_id", F.lit(int(params.task_id)).cast("bigint"))
-    return sinks.replace_task_rows(spark, tagged, output_root, sinks.AREA_TOP_PRODUCT, params.task_id)
+    return sinks.replace_task_rows(spark, tagged, output_root, sinks.CITY_TOP3_PRODUCT, params.task_id)

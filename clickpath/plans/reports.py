@@ -17,7 +17,7 @@ import uuid
 
 from clickpath.operators import categories, journeys, normalize, pages, products, sampling, sessions, stats
 from clickpath.operators.sessions import CohortFilter
-from clickpath.plans import ingest, jobs, sinks
+from clickpath.plans import ingest, jobs, sinks, warehouse
 from clickpath.plans.tasks import decode_task_params as _decode
 from clickpath.plans.tasks import load_task, task_id_by_name
 from clickpath.session import fresh_folder
@@ -374,6 +374,16 @@ def page_flow_all_tasks(spark: SparkSession, root: str) -> DataFrame:
                               fresh_folder(spark, "results"))
 
 
+def warehouse_request_run(spark: SparkSession, root: str) -> DataFrame:
+    """The log loaded into the catalog, then every request of every type run on catalog tables."""
+    tables.register_tables(spark, root)
+    folder = fresh_folder(spark, "warehouse")
+    run = uuid.uuid4().hex
+    catalog = warehouse.Catalog(actions=f"actions_{run}", quarantine=f"actions_quarantine_{run}")
+    warehouse.load_actions(spark, catalog, folder)
+    return warehouse.run_requests(spark, catalog, f"{folder}/results")
+
+
 def ingest_action_log(spark: SparkSession, root: str) -> DataFrame:
     """The action log loaded into a date-partitioned table, read back."""
 
@@ -481,3 +491,13 @@ def user_retention(spark: SparkSession, root: str) -> DataFrame:
 def category_purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Sessions that clicked, then ordered, then paid for each category, over the whole log."""
     return journeys.category_purchase_funnel(normalize.normalize_actions(tables.read_raw_actions(spark, root)))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products paid for in the same session, over the whole log."""
+    return journeys.products_bought_together(normalize.normalize_actions(tables.read_raw_actions(spark, root)))
+
+
+def search_keyword_report(spark: SparkSession, root: str) -> DataFrame:
+    """Searches of each keyword and what their sessions did next, over the whole log."""
+    return journeys.search_keyword_report(normalize.normalize_actions(tables.read_raw_actions(spark, root)))

@@ -575,6 +575,34 @@ SELECT s.task_id,
 FROM session_tasks s"""
 
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = "WITH " + _NORM + """,
+bought AS (SELECT DISTINCT session_id, unnest(pay_product_ids) AS product FROM norm),
+sold AS (SELECT product, count(*) AS sessions FROM bought GROUP BY product)
+SELECT a.product AS product_a, b.product AS product_b, count(*) AS session_count,
+       any_value(x.sessions) AS a_sessions, any_value(y.sessions) AS b_sessions
+FROM bought a JOIN bought b ON a.session_id = b.session_id AND a.product < b.product
+JOIN sold x ON x.product = a.product JOIN sold y ON y.product = b.product
+GROUP BY a.product, b.product"""
+
+SEARCH_KEYWORD_REPORT_SQL = "WITH " + _NORM + """,
+searches AS (
+  SELECT lower(trim(search_keyword, ' ')) AS keyword, session_id, min(action_time) AS searched, count(*) AS n
+  FROM norm WHERE trim(search_keyword, ' ') <> '' GROUP BY ALL
+),
+later AS (
+  SELECT s.keyword, s.session_id, any_value(s.n) AS n,
+         coalesce(bool_or(a.click_category_id IS NOT NULL OR a.click_product_id IS NOT NULL), false) AS clicked,
+         coalesce(bool_or(len(a.order_category_ids) > 0 OR len(a.order_product_ids) > 0), false) AS ordered,
+         coalesce(bool_or(len(a.pay_category_ids) > 0 OR len(a.pay_product_ids) > 0), false) AS paid
+  FROM searches s JOIN norm a ON a.session_id = s.session_id AND a.action_time >= s.searched
+  GROUP BY s.keyword, s.session_id
+)
+SELECT keyword, CAST(sum(n) AS BIGINT) AS search_count, count(*) AS session_count,
+       count(*) FILTER (WHERE clicked) AS clicked_sessions, count(*) FILTER (WHERE ordered) AS ordered_sessions,
+       count(*) FILTER (WHERE paid) AS paid_sessions
+FROM later GROUP BY keyword"""
+
+
 def report_sql() -> dict[str, str]:
     """Every report's reference SQL, by report name."""
     return {
