@@ -5,8 +5,9 @@
     python -m clickpath all --data ... --out ...
     python -m clickpath ingest --data ... --out /warehouse/actions
 
-``--data`` is a folder holding the ``user_visit_action``, ``user_info``,
-``product_info`` and ``task`` Parquet tables.
+``--data`` is a folder holding the ``user_visit_action``, ``user_info``, ``product_info``,
+``task`` and ``product_task`` Parquet tables. Without it, the tables are read from the catalog
+under these names; ``--actions`` names another action table, raw or loaded.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import DataFrame, SparkSession
+
 from clickpath.plans import jobs
 from clickpath.plans.ingest import ingest_action_log
 from clickpath.session import build_session
@@ -23,7 +26,8 @@ from clickpath.sources import tables
 def parse(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="clickpath", description=__doc__.splitlines()[0])
     parser.add_argument("command", choices=["session", "page", "product", "all", "ingest"])
-    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--data", help="folder of the input tables; without it they are read from the catalog")
+    parser.add_argument("--actions", help="catalog name of the action table (default: user_visit_action)")
     parser.add_argument("--out", required=True, help="result-table root (ingest: table root)")
     parser.add_argument("--task-id", type=int, help="request to run (session, page, product)")
     parser.add_argument("--master", default=None, help="Spark master; leave unset under spark-submit")
@@ -34,22 +38,31 @@ def parse(argv: list[str]) -> argparse.Namespace:
     return args
 
 
+def read_input(spark: SparkSession, args: argparse.Namespace, name: str) -> DataFrame:
+    """An input table, from the folder ``--data`` or by its catalog name."""
+    if name == tables.ACTION_TABLE and args.actions:
+        return tables.scan_catalog_table(spark, args.actions)
+    if args.data is None:
+        return tables.scan_catalog_table(spark, name)
+    return tables.read_table(spark, args.data, name)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = parse(sys.argv[1:] if argv is None else argv)
     spark = build_session(args.master, args.shuffle_partitions)
-    raw = tables.read_raw_actions(spark, args.data)
+    raw = read_input(spark, args, tables.ACTION_TABLE)
     if args.command == "ingest":
         ingest_action_log(raw, f"{args.out}/actions", f"{args.out}/quarantine")
         return 0
-    task_table = tables.read_tasks(spark, args.data)
-    users = tables.read_users(spark, args.data)
+    task_table = read_input(spark, args, tables.PRODUCT_TASK_TABLE if args.command == "product" else tables.TASK_TABLE)
+    users = read_input(spark, args, tables.USER_TABLE)
     if args.command == "session":
         result = jobs.run_session_analysis(spark, raw, users, task_table, args.task_id, args.out)
     elif args.command == "page":
         result = jobs.run_page_flow(spark, raw, task_table, args.task_id, args.out)
     elif args.command == "product":
-        result = jobs.run_product_analysis(spark, raw, tables.read_products(spark, args.data), task_table,
-                                           args.task_id, args.out)
+        products = read_input(spark, args, tables.PRODUCT_TABLE)
+        result = jobs.run_product_analysis(spark, raw, products, task_table, args.task_id, args.out)
     else:
         jobs.run_all_session_tasks(spark, raw, users, task_table, args.out).show(truncate=False)
         result = jobs.run_all_page_tasks(spark, raw, task_table, args.out)

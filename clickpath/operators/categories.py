@@ -8,6 +8,8 @@ three joins. Rankings use a partial top-k before any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,12 +52,12 @@ def _mentions() -> Column:
     )
 
 
-def category_events(actions: DataFrame) -> DataFrame:
-    """One row per mention: ``session_id, category_id, kind`` (click, order or pay).
+def category_events(actions: DataFrame, keys: Sequence[str] = ("session_id",)) -> DataFrame:
+    """One row per mention: the ``keys``, ``category_id`` and ``kind`` (click, order or pay).
 
     An id repeated in a list, or a repeated log row, gives repeated rows.
     """
-    return actions.select("session_id", F.inline(_mentions()))
+    return actions.select(*keys, F.inline(_mentions()))
 
 
 def category_counts(actions: DataFrame) -> DataFrame:
@@ -68,11 +70,11 @@ def category_counts(actions: DataFrame) -> DataFrame:
     )
 
 
-def session_category_mentions(actions: DataFrame) -> DataFrame:
-    """Click, order and payment mentions per (session, category): one pre-aggregate from
-    which both the category totals and the per-session clicks follow."""
+def session_category_mentions(actions: DataFrame, keys: Sequence[str] = ("session_id",)) -> DataFrame:
+    """Click, order and payment mentions per session (or other ``keys``) and category: one
+    pre-aggregate from which both the category totals and the per-session clicks follow."""
     kind = F.col("kind")
-    return category_events(actions).groupBy("session_id", "category_id").agg(
+    return category_events(actions, keys).groupBy(*keys, "category_id").agg(
         F.count_if(kind == "click").alias("click_count"),
         F.count_if(kind == "order").alias("order_count"),
         F.count_if(kind == "pay").alias("pay_count"),
@@ -81,7 +83,16 @@ def session_category_mentions(actions: DataFrame) -> DataFrame:
 
 def category_totals(mentions: DataFrame) -> DataFrame:
     """:func:`category_counts` from per-session mentions."""
-    return mentions.groupBy("category_id").agg(
+    return _summed(mentions, "category_id")
+
+
+def mentions_of_days(days: DataFrame) -> DataFrame:
+    """:func:`session_category_mentions` from mentions per session and log date."""
+    return _summed(days, "session_id", "category_id")
+
+
+def _summed(mentions: DataFrame, *keys: str) -> DataFrame:
+    return mentions.groupBy(*keys).agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ["click_count", "order_count", "pay_count"]]
     )
 

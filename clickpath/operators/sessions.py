@@ -42,8 +42,12 @@ def session_profiles(actions: DataFrame) -> DataFrame:
     any kind. Keywords are the distinct non-empty search texts and categories the
     distinct clicked ids, both sorted ascending (keywords by code point), never null.
     """
+    return _with_visit_length(_summarised(actions, "session_id"))
+
+
+def _summarised(actions: DataFrame, *keys: str) -> DataFrame:
     keyword = F.nullif(F.col("search_keyword"), F.lit(""))
-    grouped = actions.groupBy("session_id").agg(
+    return actions.groupBy(*keys).agg(
         F.min("user_id").alias("user_id"),
         F.min("action_time").alias("start_time"),
         F.max("action_time").alias("end_time"),
@@ -51,11 +55,36 @@ def session_profiles(actions: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set(keyword)).alias("search_keywords"),
         F.array_sort(F.collect_set("click_category_id")).alias("click_category_ids"),
     )
+
+
+def _with_visit_length(grouped: DataFrame) -> DataFrame:
     return grouped.withColumn(
         "visit_length", F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time"))
     ).select(*PROFILE_COLUMNS)
 
 
+def session_day_profiles(actions: DataFrame) -> DataFrame:
+    """One row per session and log date, from which :func:`profiles_of_days` makes the
+    profiles of any date range without reading the log again."""
+    return _summarised(actions, "session_id", "date")
+
+
+def profiles_of_days(days: DataFrame) -> DataFrame:
+    """:func:`session_profiles` from the sessions' daily rows."""
+
+    def merged(column: str) -> Column:
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(column)))).alias(column)
+
+    return _with_visit_length(days.groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"),
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("step_length").alias("step_length"),
+        merged("search_keywords"),
+        merged("click_category_ids"),
+    ))
+
+
 def session_summary(actions: DataFrame) -> DataFrame:
     """Per session: user, first and last action time, visit length and step count."""
     return session_profiles(actions).select(*SUMMARY_COLUMNS)

@@ -13,6 +13,7 @@ import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from clickpath.operators import categories, normalize, pages, sampling, sessions, stats
 from clickpath.plans import sinks
 from clickpath.plans.tasks import TaskParams, decode_task_params, load_task
-from clickpath.session import shared_dir
+from clickpath.session import fresh_folder, shared_dir
 from clickpath.sources.tables import scan_actions_by_date
 
 log = logging.getLogger(__name__)
@@ -49,15 +50,43 @@ def request_actions(raw_actions: DataFrame, params: TaskParams, observation: Obs
     return normalize.usable_actions(in_range, observation)
 
 
+@dataclass(frozen=True)
+class SessionDays:
+    """The log summed up per session and log date, for answering many requests.
+
+    A request of any date range adds up the days it needs, so only its details read the log.
+    """
+
+    profiles: DataFrame
+    mentions: DataFrame
+
+    @classmethod
+    def build(cls, spark: SparkSession, raw_actions: DataFrame) -> SessionDays:
+        """Sum up the whole log and write both tables to the shared folder."""
+        folder = fresh_folder(spark, "session-days")
+        actions = normalize.usable_actions(raw_actions)
+
+        def written(frame: DataFrame, name: str) -> DataFrame:
+            frame.write.parquet(f"{folder}/{name}")
+            return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
+
+        return cls(
+            written(sessions.session_day_profiles(actions), "profiles"),
+            written(categories.session_category_mentions(actions, ["session_id", "date"]), "mentions"),
+        )
+
+
 class SessionAnalysis:
     """One session-analysis request over an action log and a user table.
 
     Each ``write_*`` method writes one result table for the request and returns that
-    task's rows as read back.
+    task's rows as read back. With ``days``, cohort and categories come from them instead
+    of the log.
     """
 
     def __init__(self, spark: SparkSession, raw_actions: DataFrame, users: DataFrame, tasks: DataFrame,
-                 task_id: int, output_root: str, settings: SessionJobSettings = SessionJobSettings()):
+                 task_id: int, output_root: str, settings: SessionJobSettings = SessionJobSettings(),
+                 days: SessionDays | None = None):
         self.spark = spark
         self.params = load_task(tasks, task_id, "session")
         self.task_id = int(self.params.task_id)
@@ -67,6 +96,7 @@ class SessionAnalysis:
         self.raw_in_range = scan_actions_by_date(raw_actions, self.params.start_date, self.params.end_date)
         self.actions = normalize.usable_actions(self.raw_in_range, self.observation)
         self.users = users
+        self.days = days
         self._cohort = None
         self._mentions = None
 
@@ -75,11 +105,17 @@ class SessionAnalysis:
         """The request's cohort, computed once and checkpointed to the shared folder."""
         if self._cohort is None:
             shared_dir(self.spark)
-            profiles = sessions.session_profiles(self.actions)
+            if self.days is None:
+                profiles = sessions.session_profiles(self.actions)
+            else:
+                profiles = sessions.profiles_of_days(self._in_range(self.days.profiles))
             joined = sessions.sessions_with_users(profiles, self.users)
             self._cohort = sessions.filter_sessions(joined, self.params.cohort).checkpoint(eager=True)
         return self._cohort
 
+    def _in_range(self, days: DataFrame) -> DataFrame:
+        return sessions.in_date_range(days, self.params.start_date, self.params.end_date)
+
     def dropped_rows(self) -> int:
         """Unusable action rows in the request's range.
 
@@ -124,9 +160,11 @@ class SessionAnalysis:
         The actions are counted before the cohort is joined, so a session with a large
         share of the log reaches the join as one row per category."""
         if self._mentions is None:
-            self._mentions = sessions.cohort_actions(
-                categories.session_category_mentions(self.actions), self.cohort
-            ).checkpoint(eager=True)
+            if self.days is None:
+                mentions = categories.session_category_mentions(self.actions)
+            else:
+                mentions = categories.mentions_of_days(self._in_range(self.days.mentions))
+            self._mentions = sessions.cohort_actions(mentions, self.cohort).checkpoint(eager=True)
         return self._mentions
 
     def write_top10_category(self) -> DataFrame:
@@ -156,7 +194,8 @@ class SessionAnalysis:
         top = self.write_top10_category()
         leaders = self.write_top10_category_session(top)
         detail = self.write_session_detail(extract, leaders)
-        log.info("task %s: %s unusable action rows dropped", self.task_id, self.dropped_rows())
+        if self.days is None:
+            log.info("task %s: %s unusable action rows dropped", self.task_id, self.dropped_rows())
         written = {
             sinks.SESSION_AGGR_STAT: stat,
             sinks.SESSION_RANDOM_EXTRACT: extract,
@@ -177,14 +216,14 @@ class SessionAnalysis:
 
 
 def run_session_analysis(spark: SparkSession, raw_actions: DataFrame, users: DataFrame, tasks: DataFrame,
-                         task_id: int, output_root: str, settings: SessionJobSettings = SessionJobSettings()) -> DataFrame:
+                         task_id: int, output_root: str, settings: SessionJobSettings = SessionJobSettings(),
+                         days: SessionDays | None = None) -> DataFrame:
     """Run one session-analysis request end to end; see :class:`SessionAnalysis`."""
-    return SessionAnalysis(spark, raw_actions, users, tasks, task_id, output_root, settings).run()
+    return SessionAnalysis(spark, raw_actions, users, tasks, task_id, output_root, settings, days).run()
 
 
-def page_flow_rates(spark: SparkSession, actions: DataFrame, flow) -> DataFrame:
-    """One-step conversion rates of every distinct adjacent pair of ``flow``."""
-    pairs = pages.flow_pairs(spark, flow)
+def page_flow_rates(actions: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One-step conversion rates of every pair of pages in ``pairs``."""
     matches = pages.page_flow_matches(pages.page_transitions(actions), pairs)
     return pages.page_conversion_rates(pages.page_split_counts(matches, pairs), pages.page_action_counts(actions))
 
@@ -198,15 +237,45 @@ def run_page_flow(spark: SparkSession, raw_actions: DataFrame, tasks: DataFrame,
     if len(params.target_page_flow or ()) < 2:
         rates = spark.createDataFrame([], pages.RATE_SCHEMA)
     else:
-        rates = page_flow_rates(spark, actions, params.target_page_flow)
+        rates = page_flow_rates(actions, pages.flow_pairs(spark, params.target_page_flow))
     tagged = rates.withColumn("task_id", F.lit(int(params.task_id)).cast("bigint"))
     return sinks.replace_task_rows(spark, tagged, output_root, sinks.PAGE_SPLIT_CONVERT_RATE, params.task_id)
 
 
-def _requests(tasks: DataFrame, task_type: str) -> list:
-    """The (task_id, valid) pairs of one request type; the request table is small."""
+def run_page_flows(spark: SparkSession, raw_actions: DataFrame, requests: list[TaskParams], output_root: str,
+                   max_concurrent: int = 4) -> dict[int, DataFrame]:
+    """Run many page-flow requests; each task's rows as read back.
+
+    Requests of the same date range share one pass over its transitions: the pairs of all
+    their flows are counted together, and each request takes its own from that small table.
+    """
+    shared_dir(spark)
+    by_range: dict[tuple, list[TaskParams]] = {}
+    for request in requests:
+        by_range.setdefault((request.start_date, request.end_date), []).append(request)
+
+    def run_range(same: list[TaskParams]) -> dict[int, DataFrame]:
+        flows = [pages.flow_pairs(spark, request.target_page_flow) for request in same]
+        pairs = reduce(DataFrame.union, flows).dropDuplicates(["from_page", "to_page"])
+        rates = page_flow_rates(request_actions(raw_actions, same[0]), pairs).drop("step", "split").checkpoint(eager=True)
+        written = {}
+        for request, flow in zip(same, flows, strict=True):
+            rows = flow.join(rates, ["from_page", "to_page"]).select(
+                F.lit(int(request.task_id)).cast("bigint").alias("task_id"), *pages.RATE_COLUMNS
+            )
+            written[request.task_id] = sinks.replace_task_rows(
+                spark, rows, output_root, sinks.PAGE_SPLIT_CONVERT_RATE, request.task_id
+            )
+        return written
+
+    parts = run_concurrently(run_range, list(by_range.values()), max_concurrent)
+    return {task_id: rows for part in parts for task_id, rows in part.items()}
+
+
+def _requests(tasks: DataFrame, task_type: str) -> list[TaskParams]:
+    """The decoded requests of one type, unreadable ones included; the request table is small."""
     decoded = decode_task_params(tasks).where(F.col("task_type") == task_type)
-    return decoded.select("task_id", "valid").orderBy("task_id").collect()
+    return [TaskParams.from_row(row) for row in decoded.orderBy("task_id").collect()]
 
 
 def run_concurrently(work, items, max_concurrent: int) -> list:
@@ -223,22 +292,24 @@ def run_all_session_tasks(spark: SparkSession, raw_actions: DataFrame, users: Da
                           max_concurrent: int = 4) -> DataFrame:
     """Run every session request; invalid ones are reported as rejected, not run.
 
-    Each request is an independent distributed job over its own date range; up to
-    ``max_concurrent`` of them run at once.
+    The log is summed up once per session and day, and each request adds up the days of its
+    own range; up to ``max_concurrent`` requests run at once.
     """
+    requests = _requests(tasks, "session")
+    days = SessionDays.build(spark, raw_actions) if any(request.valid for request in requests) else None
     tables = [sinks.SESSION_AGGR_STAT, sinks.SESSION_RANDOM_EXTRACT, sinks.SESSION_DETAIL,
               sinks.TOP10_CATEGORY, sinks.TOP10_CATEGORY_SESSION]
 
-    def run_one(request):
-        task_id = request["task_id"]
-        if not request["valid"]:
+    def run_one(request: TaskParams) -> tuple:
+        task_id = request.task_id
+        if not request.valid:
             log.warning("task %s rejected: unreadable parameters", task_id)
             return (task_id, "rejected", None, None, None, None, None)
-        result = run_session_analysis(spark, raw_actions, users, tasks, task_id, output_root, settings)
+        result = run_session_analysis(spark, raw_actions, users, tasks, task_id, output_root, settings, days)
         counts = {r["table_name"]: r["row_count"] for r in result.collect()}
         return (task_id, "done", *[counts[t] for t in tables])
 
-    rows = run_concurrently(run_one, _requests(tasks, "session"), max_concurrent)
+    rows = run_concurrently(run_one, requests, max_concurrent)
     return spark.createDataFrame(rows, ALL_SESSION_TASKS_SCHEMA)
 
 
@@ -247,16 +318,12 @@ def run_all_page_tasks(spark: SparkSession, raw_actions: DataFrame, tasks: DataF
     """Run every valid page-flow request; returns the union of their result rows."""
     valid = []
     for request in _requests(tasks, "page"):
-        if request["valid"]:
-            valid.append(request["task_id"])
+        if request.valid:
+            valid.append(request)
         else:
-            log.warning("task %s rejected: unreadable parameters", request["task_id"])
-
-    def run_one(task_id):
-        return run_page_flow(spark, raw_actions, tasks, task_id, output_root)
-
+            log.warning("task %s rejected: unreadable parameters", request.task_id)
     result = spark.createDataFrame([], "task_id bigint, " + pages.RATE_SCHEMA)
-    for part in run_concurrently(run_one, valid, max_concurrent):
+    for part in run_page_flows(spark, raw_actions, valid, output_root, max_concurrent).values():
         result = result.unionByName(part)
     return result
 

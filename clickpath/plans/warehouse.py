@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from clickpath.plans import jobs, sinks
 from clickpath.plans.ingest import QUARANTINE_SCHEMA, ingest_action_log
-from clickpath.plans.tasks import decode_task_params
+from clickpath.plans.tasks import TaskParams, decode_task_params
 from clickpath.schemas import ACTION_SCHEMA
 from clickpath.sources import tables
 
@@ -55,27 +55,32 @@ def load_actions(spark: SparkSession, catalog: Catalog, folder: str) -> None:
 def run_requests(spark: SparkSession, catalog: Catalog, output_root: str, max_concurrent: int = 4) -> DataFrame:
     """Run every readable request of a known type; one row per request and result table it wrote.
 
-    The others are logged as rejected and write nothing.
+    The others are logged as rejected and write nothing. Requests of one type share their
+    passes over the log; see :class:`clickpath.plans.jobs.SessionDays` and :func:`clickpath.plans.jobs.run_page_flows`.
     """
     actions, users, products = (spark.table(name) for name in (catalog.actions, catalog.users, catalog.products))
     tasks = spark.table(catalog.requests[0])
     for name in catalog.requests[1:]:
         tasks = tasks.unionByName(spark.table(name))
 
-    def run_one(request) -> list[tuple]:
-        task_id, kind = request["task_id"], request["task_type"]
-        if not request["valid"] or kind not in ("session", "page", "product"):
-            log.warning("task %s rejected: unreadable parameters or unknown type %s", task_id, kind)
-            return []
+    accepted: dict[str, list[TaskParams]] = {"session": [], "page": [], "product": []}
+    for row in decode_task_params(tasks).orderBy("task_id").collect():
+        request = TaskParams.from_row(row)
+        if request.valid and request.task_type in accepted:
+            accepted[request.task_type].append(request)
+        else:
+            log.warning("task %s rejected: unreadable parameters or unknown type %s", request.task_id, request.task_type)
+    days = jobs.SessionDays.build(spark, actions) if accepted["session"] else None
+
+    def run_one(request: TaskParams) -> list[tuple]:
+        task_id, kind = request.task_id, request.task_type
         if kind == "session":
-            written = jobs.run_session_analysis(spark, actions, users, tasks, task_id, output_root).collect()
+            written = jobs.run_session_analysis(spark, actions, users, tasks, task_id, output_root, days=days).collect()
             return [(task_id, kind, row["table_name"], row["row_count"]) for row in written]
-        if kind == "page":
-            rows = jobs.run_page_flow(spark, actions, tasks, task_id, output_root)
-            return [(task_id, kind, sinks.PAGE_SPLIT_CONVERT_RATE, rows.count())]
         rows = jobs.run_product_analysis(spark, actions, products, tasks, task_id, output_root)
         return [(task_id, kind, sinks.CITY_TOP3_PRODUCT, rows.count())]
 
-    requests = decode_task_params(tasks).select("task_id", "task_type", "valid").orderBy("task_id").collect()
-    done = jobs.run_concurrently(run_one, requests, max_concurrent)
+    done = jobs.run_concurrently(run_one, accepted["session"] + accepted["product"], max_concurrent)
+    flows = jobs.run_page_flows(spark, actions, accepted["page"], output_root, max_concurrent)
+    done.append([(task_id, "page", sinks.PAGE_SPLIT_CONVERT_RATE, rows.count()) for task_id, rows in flows.items()])
     return spark.createDataFrame([row for rows in done for row in rows], RUN_SCHEMA)

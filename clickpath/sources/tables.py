@@ -34,28 +34,29 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` of a data folder, with its declared schema."""
     return spark.read.schema(_SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def read_raw_actions(spark: SparkSession, root: str) -> DataFrame:
     """The raw action log: 13 columns, times and id lists still text."""
-    return _read(spark, root, ACTION_TABLE)
+    return read_table(spark, root, ACTION_TABLE)
 
 
 def read_users(spark: SparkSession, root: str) -> DataFrame:
     """The user dimension, all seven columns."""
-    return _read(spark, root, USER_TABLE)
+    return read_table(spark, root, USER_TABLE)
 
 
 def read_products(spark: SparkSession, root: str) -> DataFrame:
     """The product dimension."""
-    return _read(spark, root, PRODUCT_TABLE)
+    return read_table(spark, root, PRODUCT_TABLE)
 
 
 def read_tasks(spark: SparkSession, root: str, table: str = TASK_TABLE) -> DataFrame:
     """The analysts' requests, one row per task; requests for product analysis have a table of their own."""
-    return _read(spark, root, table)
+    return read_table(spark, root, table)
 
 
 def as_date(value: str | dt.date | None) -> dt.date | None:
@@ -99,7 +100,7 @@ def scan_users(users: DataFrame) -> DataFrame:
 def register_tables(spark: SparkSession, root: str, names=tuple(_SCHEMAS)) -> None:
     """Register the tables below ``root`` as temporary views under their own names."""
     for name in names:
-        _read(spark, root, name).createOrReplaceTempView(name)
+        read_table(spark, root, name).createOrReplaceTempView(name)
 
 
 def scan_catalog_table(spark: SparkSession, name: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import pytest
 
-from clickpath.__main__ import parse
+from clickpath.__main__ import parse, read_input
+from clickpath.sources import tables
 
 
 def test_request_commands_need_a_task_id():
@@ -12,3 +13,9 @@ def test_request_commands_need_a_task_id():
         parse(["page", "--data", "/d", "--out", "/o"])
     with pytest.raises(SystemExit):
         parse(["unknown", "--data", "/d", "--out", "/o"])
+
+
+def test_inputs_come_from_the_catalog_without_a_folder(spark):
+    spark.range(3).createOrReplaceTempView("nightly_actions")
+    args = parse(["all", "--out", "/o", "--actions", "nightly_actions"])
+    assert read_input(spark, args, tables.ACTION_TABLE).count() == 3

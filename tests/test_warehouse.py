@@ -1,5 +1,6 @@
 """Loading the log again, and running requests on catalog tables."""
 
+import random
 import uuid
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from clickpath.operators.normalize import normalize_actions
 from clickpath.plans import ingest, jobs, sinks, warehouse
 from clickpath.schemas import PRODUCT_SCHEMA
 from tests.builders import raw_actions, tasks, users
+from tests.compare import spark_rows
 
 
 def test_a_repaired_day_leaves_no_old_rejects(spark, tmp_path):
@@ -62,6 +64,38 @@ def test_requests_on_catalog_tables_equal_those_on_the_raw_log(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(date" in plan
 
 
+def test_requests_run_together_equal_those_run_alone(spark, tmp_path):
+    rng = random.Random(5)
+    # visits invented for the test; some are logged a day late
+    log = raw_actions(spark, [
+        {"session_id": f"s{rng.randrange(12)}", "user_id": rng.randrange(1, 4), "page_id": rng.randrange(1, 4),
+         "action_time": f"2026-11-0{day} {rng.randrange(24)}:00:00", "date": f"2026-11-0{day + rng.randrange(2)}",
+         "search_keyword": rng.choice([None, "", "tea", "milk"]), "click_category_id": rng.choice([None, 0, 1, 2]),
+         "order_category_ids": rng.choice([None, "1,1,x", "2"]), "pay_category_ids": rng.choice([None, "0"])}
+        for day in (3, 4, 5) for _ in range(60)
+    ])
+    people = users(spark, [(1, 30, "engineer", "Anou", "female"), (2, 60, "teacher", None, "male")])
+    requests = tasks(spark, [
+        (1, "open", "session", "{}"),
+        (2, "two days", "session", '{"startDate":["2026-11-04"],"endDate":["2026-11-05"],"keywords":["tea"]}'),
+        (3, "flow", "page", '{"targetPageFlow":["1,2,3,1,2"]}'),
+        (4, "same dates", "page", '{"targetPageFlow":["2,3,9"]}'),
+        (5, "one day", "page", '{"targetPageFlow":["1,2"],"startDate":["2026-11-04"],"endDate":["2026-11-04"]}'),
+        (6, "one page", "page", '{"targetPageFlow":["1"]}'),
+    ])
+    together, alone = str(tmp_path / "together"), str(tmp_path / "alone")
+    jobs.run_all_session_tasks(spark, log, people, requests, together)
+    flows = jobs.run_all_page_tasks(spark, log, requests, together)
+    for task_id in (1, 2):
+        jobs.run_session_analysis(spark, log, people, requests, task_id, alone)
+        for table in sinks.SESSION_RESULT_TABLES:
+            found, want = (spark.read.parquet(sinks.partition_path(root, table, task_id)) for root in (together, alone))
+            assert spark_rows(found) == spark_rows(want) and want.count() > 0
+    for task_id in (3, 4, 5, 6):
+        want = jobs.run_page_flow(spark, log, requests, task_id, alone)
+        assert spark_rows(flows.where(F.col("task_id") == task_id)) == spark_rows(want)
+
+
 def test_transitions_with_ties_missing_pages_and_repeats(spark):
     rows = [("10:59:59", 4), ("11:00:00", 9), ("11:00:00", 2), ("11:00:01", None), ("11:00:02", 2), ("11:00:02", 2)]
     log = raw_actions(spark, [{"session_id": "a", "page_id": page, "action_time": f"2026-11-05 {time}"} for time, page in rows])
