@@ -21,6 +21,9 @@ from clickpath.operators.sessions import SUMMARY_COLUMNS
 from clickpath.schemas import ACTION_COLUMNS, ACTION_SCHEMA, RAW_ACTION_COLUMNS, RAW_ACTION_SCHEMA
 from clickpath.streaming.source import run_until_caught_up
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _start(frame: DataFrame, mode: str, on_batch, checkpoint: str, available_now: bool,
            processing_time: str | None) -> StreamingQuery:
@@ -83,19 +86,23 @@ def start_category_counts(raw_stream: DataFrame, result_path: str, checkpoint: s
                           available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
     """Running click, order and payment counts per category over every usable action.
 
-    The state holds one row per category (a bounded dimension); each micro-batch
-    rewrites the complete, small result.
+    The state holds one row per category (a bounded dimension). Micro-batches write the
+    complete, small result to two slots in turn, so readers always find the last one whole.
     """
     counts = categories.category_counts(normalize.normalize_actions(raw_stream))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        tagged = batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        tagged.write.mode("overwrite").parquet(f"{result_path.rstrip('/')}/slot={int(batch_id) % 2}")
 
     return _start(counts, "complete", write, checkpoint, available_now, processing_time)
 
 
 def read_category_counts(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path).select(*categories.COUNT_COLUMNS)
+    """The counts as of the latest finished micro-batch."""
+    counts = spark.read.parquet(result_path)
+    latest = counts.agg(F.max("batch_id").alias("batch_id"))
+    return counts.join(F.broadcast(latest), "batch_id", "left_semi").select(*categories.COUNT_COLUMNS)
 
 
 # --- running session summaries --------------------------------------------------------
@@ -104,7 +111,10 @@ def read_category_counts(spark: SparkSession, result_path: str) -> DataFrame:
 def start_session_summaries(raw_stream: DataFrame, changelog_path: str, checkpoint: str,
                             available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
     """Session summaries kept as streaming state; each micro-batch appends the new
-    values of the sessions it changed to a changelog keyed by batch id."""
+    values of the sessions it changed to a changelog keyed by batch id.
+
+    The state holds every session, so it lies in RocksDB on the executors' disks, not in memory.
+    """
     actions = normalize.normalize_actions(raw_stream)
     summaries = actions.groupBy("session_id").agg(
         F.min("user_id").alias("user_id"),
@@ -116,7 +126,13 @@ def start_session_summaries(raw_stream: DataFrame, changelog_path: str, checkpoi
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(changelog_path, batch_id))
 
-    return _start(summaries, "update", write, checkpoint, available_now, processing_time)
+    spark = raw_stream.sparkSession
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:  # a query keeps the settings that it starts with
+        return _start(summaries, "update", write, checkpoint, available_now, processing_time)
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def read_session_summaries(spark: SparkSession, changelog_path: str) -> DataFrame:
