@@ -30,6 +30,7 @@ SUBSEQUENCE = 3  # letters
 DECAY = 0.6  # per letter spanned
 CLEAN = -1.0
 LONGEST = 24  # letters compared at once; longer words are scored in overlapping parts
+REMEMBERED = 200_000  # words whose values a task keeps for its next texts; some 20 MB
 
 _ALPHANUMERIC = np.array([chr(i).isalnum() or chr(i) == "^" for i in range(128)])
 _SPACED_OUT = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
@@ -134,10 +135,16 @@ class ToxicityModel:
                 out[near] = np.maximum(kernel([words[i] for i in near], self.landmarks) @ self.weights + np.float32(self.bias), CLEAN)
         return out
 
-    def scores(self, documents: list[set[str]]) -> np.ndarray:
-        vocabulary = list(set().union(*documents))
-        margin = dict(zip(vocabulary, self.margins(vocabulary).tolist(), strict=True))
-        worst = np.array([max(map(margin.__getitem__, words), default=CLEAN) for words in documents])
+    def worst(self, documents: list[set[str]], known: dict[str, float]) -> np.ndarray:
+        """The value of each document's worst word. ``known`` gains the values of all words, so later texts need new words only."""
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = list(set().union(*documents).difference(known))
+        known.update(zip(new, self.margins(new).tolist(), strict=True))
+        return np.array([max(map(known.__getitem__, words), default=CLEAN) for words in documents])
+
+    def scores(self, documents: list[set[str]], known: dict[str, float] | None = None) -> np.ndarray:
+        worst = self.worst(documents, {} if known is None else known)
         return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.intercept, -30, 30)))
 
 
@@ -212,7 +219,7 @@ def fit(toxic: list[str], clean: list[str]) -> ToxicityModel:
         w = _svm(x, y, np.where(y > 0, 1 / len(positive), 1 / len(chosen)) * 100)
         chosen = np.union1d(chosen, np.argsort(-(clean_marks @ w[:-1]))[:1000])
     model = ToxicityModel(insults, landmarks, (whiten @ w[:-1]).astype(np.float32), float(w[-1]), 1.0, 0.0)
-    margin = np.array([max(model.margins(list(d)), default=CLEAN) for d in [*bad[:1500], *good[:1500]]])
+    margin = model.worst([*bad[:1500], *good[:1500]], {})
     label = np.r_[np.ones(min(1500, len(bad))), np.zeros(min(1500, len(good)))]
     return _calibrated(model, margin, label, len(bad), len(good))
 
@@ -262,8 +269,10 @@ def toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3,
     its whole text; columns named score or predicted are replaced.
     """
 
+    known: dict[str, float] = {}  # each task fills its own
+
     def work(rows: pa.Array, data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-        scores = model.scores([words_of(t or "") for t in rows.to_pylist()])
+        scores = model.scores([words_of(t or "") for t in rows.to_pylist()], known)
         return [pa.array(scores, pa.float64()), pa.array(scores >= threshold).cast(pa.int32())]
 
     return texts.append(documents, "score double, predicted int", work, carry)
