@@ -1,10 +1,14 @@
 """Document quality by an interpolated modified Kneser-Ney model of trusted text.
 
-The model is one of byte classes: letters, and groups of other bytes. Its n-gram counts come
-from all trusted documents, are summed in Spark and joined, sharded by n-gram, with the
-statistics of their contexts and shorter n-grams. The alphabet bounds the finished table, so it
-travels to the documents, and each gets its perplexity in one pass. A document is rejected if it
-lies outside the quantiles that trusted documents of its language keep.
+The model is one of word n-grams. They are counted over all trusted documents, and their number
+grows with the text. So both the model and each document's distinct n-grams are dealt by n-gram,
+joined, and summed up per text. Words that the model doesn't know are spelt: a second model, of
+byte classes, gives their bytes' probabilities. Its alphabet bounds its table, which is broadcast.
+
+A text that the model has read would look far better than others. So trusted texts are counted in
+two halves, copies in the same half, and every text is measured by the half that it isn't part of.
+Neither model minds a text that repeats common words, so repetition is measured by itself. A document
+is rejected if any measure lies outside the quantiles that trusted documents of its language keep.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.llm import texts
@@ -23,7 +27,11 @@ from clickpath.session import fresh_folder
 ORDER = 4
 ALPHABET = 48
 TAIL = 0.001  # share of trusted documents of a language beyond either bound
-SLACK = 1.1  # factor by which a perplexity must pass the bound
+SLACK = 1.1  # factor by which a measure must pass the bound
+MEASURES = ["perplexity", "spelling", "repetition"]
+
+
+START, END = np.uint64(0x5851F42D4C957F2C), np.uint64(0x14057B7EF767814E)  # stand for words before and after a text
 
 
 def _byte_classes() -> np.ndarray:
@@ -92,33 +100,176 @@ def train(trusted: DataFrame) -> np.ndarray:
     return np.log2(table).astype(np.float32)
 
 
-def perplexity(documents: DataFrame, model: np.ndarray, carry: list[str] | None = None) -> DataFrame:
-    """The documents with the ``perplexity`` per byte of their whole texts; null for a null or empty text."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def _words(data: np.ndarray, offsets: np.ndarray, other: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words between two ``START`` and one ``END`` a text, with each one's text and place in it.
+
+    The lowest bit of a hash is the half that its text belongs to, or the ``other`` half. The text's
+    smallest word hash decides, which copies and most near copies share. Also returned are each
+    word's first byte, and the byte after the white space character that follows it.
+    """
+    starts, ends, first = texts.word_spans(data, offsets, texts.NOT_SPACE)
+    hashes, counts = texts.word_hashes(data, starts, ends), np.diff(first)
+    half, filled = np.zeros(len(counts), np.uint64), np.flatnonzero(counts)
+    if len(filled):
+        half[filled] = np.minimum.reduceat(hashes, first[filled]) >> np.uint64(3) & np.uint64(1)
+    rows = np.repeat(np.arange(len(counts)), counts + 3)
+    places = np.arange(len(rows)) - np.repeat(first[:-1] + 3 * np.arange(len(counts)), counts + 3)
+    words = np.where(places < 2, START, END)
+    words[(places >= 2) & (places < counts[rows] + 2)] = hashes
+    words = words & ~np.uint64(1) | half[rows] ^ np.uint64(other)
+    return words, rows, places, starts, np.minimum(ends + 1, np.repeat(offsets[1:], counts))
+
+
+def _trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, data, offsets in texts.pieces(batches, 0):
+        words, _, places, *_ = _words(data, offsets, other=False)
+        last = np.flatnonzero(places >= 2)
+        yield pa.RecordBatch.from_arrays([pa.array(words[last - back].view(np.int64)) for back in (2, 1, 0)], names=["u", "v", "w"])
+
+
+def _turned(word: np.ndarray, bits: int) -> np.ndarray:
+    return word << np.uint64(bits) | word >> np.uint64(64 - bits)
+
+
+def _key(*words: str) -> Column:
+    """One number for an n-gram of word hashes, as ``_distinct`` makes it."""
+    key = F.col(words[-1])
+    for back, word in enumerate(reversed(words[:-1]), 1):
+        key = key.bitwiseXOR(F.shiftleft(word, 17 * back).bitwiseOR(F.shiftrightunsigned(word, 64 - 17 * back)))
+    return key.alias("gram")
+
+
+def count_words(trusted: DataFrame) -> tuple[DataFrame, list[float]]:
+    """The word model of all texts of ``trusted``, and for each half the log2 probability of a word it doesn't know.
+
+    The model has rows of ``gram``, ``value`` and ``word``. A text's log2 probability is the sum of the
+    values of its n-grams: what an n-gram adds to the probability by its shorter form, and what it
+    costs as a context to fall back on shorter ones. Values of known words (``word`` is 1) are
+    relative to unknown ones.
+    """
+    spark, folder = trusted.sparkSession, fresh_folder(trusted.sparkSession, "quality")
+
+    def kept(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
+
+    def contexts(counts: DataFrame, *words: str) -> tuple[Column, DataFrame]:
+        once, twice, more = _discounts(counts)
+        off = F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
+        return off, counts.groupBy(*words).agg(F.sum("n").alias("total"), (F.sum(off) / F.sum("n")).alias("rest"))
+
+    three = kept(trusted.select(F.col("text").cast("string")).mapInArrow(_trigrams, "u long, v long, w long").groupBy("u", "v", "w").agg(F.count("*").alias("n")), "three")
+    two = kept(three.groupBy("v", "w").agg(F.count("*").alias("n")), "two")  # how many different words precede the pair
+    one = kept(two.groupBy("w").agg(F.count("*").alias("n")), "one").withColumn("half", F.col("w").bitwiseAND(F.lit(1)))
+    off, halves = contexts(one, "half")  # two rows
+    unknown = [0.0, 0.0]
+    for row in halves.collect():
+        unknown[row.half] = float(np.log2(row.rest))
+    one = one.join(F.broadcast(halves), "half").select("w", ((F.col("n") - off) / F.col("total")).alias("p"), F.log2("rest").alias("unknown"))
+    off, after_one = contexts(two, "v")
+    gain = F.log2(1 + (F.col("n") - off) / F.col("total") / (F.col("rest") * F.col("p")))
+    two = kept(two.join(after_one, "v").join(one, "w").select("v", "w", gain.alias("gain"), (F.col("p") * F.col("rest") * F.pow(F.lit(2.0), gain)).alias("p")), "pairs")
+    off, after_two = contexts(three, "u", "v")
+    gain = F.log2(1 + (F.col("n") - off) / F.col("total") / (F.col("rest") * F.col("p")))
+    three = three.join(after_two, ["u", "v"]).join(two, ["v", "w"])
+    parts = [
+        one.select(_key("w"), (F.log2("p") - F.col("unknown")).alias("value"), F.lit(1).alias("word")),
+        after_one.select(_key("v"), F.log2("rest"), F.lit(0)),
+        two.select(_key("v", "w"), "gain", F.lit(0)),
+        after_two.select(_key("u", "v"), F.log2("rest"), F.lit(0)),
+        three.select(_key("u", "v", "w"), gain, F.lit(0)),
+    ]
+    model = parts[0]
+    for part in parts[1:]:
+        model = model.union(part)
+    return model.select("gram", F.col("value").cast("float"), "word"), unknown
+
+
+def _triples(words: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return _turned(words[last - 2], 34) ^ _turned(words[last - 1], 17) ^ words[last]
+
+
+def _runs(of: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The order that brings each text's equal n-grams together, and the text, n-gram and first place of each run."""
+    order = np.lexsort((grams, of))
+    grams, of = grams[order], of[order]
+    first = np.flatnonzero(np.r_[True, (grams[1:] != grams[:-1]) | (of[1:] != of[:-1])][: len(grams)])
+    return order, of[first], grams[first], first
+
+
+def _distinct(words: np.ndarray, rows: np.ndarray, places: np.ndarray, spelt: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text's distinct n-grams of one to three words: text, n-gram, how often, and the bits to spell it if it is a word."""
+    pair, triple = np.flatnonzero(places >= 1), np.flatnonzero(places >= 2)
+    two = _turned(words[pair - 1], 17) ^ words[pair]
+    bits = np.r_[spelt[pair], np.zeros(len(pair) + len(triple))]
+    order, of, grams, first = _runs(np.r_[rows[pair], rows[pair], rows[triple]], np.r_[words[pair], two, _triples(words, triple)])
+    return of, grams, np.diff(np.r_[first, len(order)]), np.add.reduceat(bits[order], first)
+
+
+def perplexity(documents: DataFrame, spelling: np.ndarray, model: DataFrame, unknown: list[float], carry: list[str] | None = None) -> DataFrame:
+    """The documents with the ``MEASURES`` of their whole texts; null for a null or empty text.
+
+    They are the perplexity per byte, the same if all words are spelt, and how often the text's
+    three-word sequences occur in it on average.
+    """
+    carry = documents.columns if carry is None else carry
+    shared = documents.sparkSession.sparkContext.broadcast(spelling)
+
+    def measured(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The words as of ``_words``, the bits to spell each, and each text's bits if no word were known."""
+        words, rows, places, starts, ends = _words(data, offsets, other=True)
+        bits = -shared.value[_codes(data, offsets)].astype(np.float64)
+        sums = np.r_[0, np.cumsum(bits)]
+        spelt, counts = np.zeros(len(words)), np.bincount(rows, minlength=len(offsets) - 1) - 3
+        spelt[(places >= 2) & (places < counts[rows] + 2)] = sums[ends] - sums[starts]
+        half = (words[np.cumsum(counts + 3) - 1] & np.uint64(1)).astype(np.int64)
+        sizes, whole = np.diff(offsets), texts.text_sums(bits, offsets)
+        return words, rows, places, spelt, whole - (counts + 1) * np.array(unknown)[half], np.exp2(whole / np.maximum(sizes, 1)), sizes
+
+    def whole(_: pa.Array, data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+        words, rows, places, _, bits, spelling, sizes = measured(data, offsets)
+        triple = np.flatnonzero(places >= 2)
+        different = np.bincount(_runs(rows[triple], _triples(words, triple))[1], minlength=len(sizes))
+        repetition = np.bincount(rows[triple], minlength=len(sizes)) / different
+        return [pa.array(bits), pa.array(sizes), pa.array(spelling, mask=sizes == 0), pa.array(repetition, mask=sizes == 0)]
 
-    def work(rows: pa.Array, data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-        sizes = np.diff(offsets)
-        bits = -texts.text_sums(shared.value[_codes(data, offsets)], offsets) / np.maximum(sizes, 1)
-        return [pa.array(np.exp2(bits), pa.float64(), mask=sizes == 0)]
+    def grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in texts.pieces(batches, 1):
+            of, gram, n, bits = _distinct(*measured(data, offsets)[:4])
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0).take(pa.array(of)), pa.array(gram.view(np.int64)), pa.array(n, pa.int32()), pa.array(bits, pa.float32())], names=["same", "gram", "n", "bits"]
+            )
 
-    return texts.append(documents, "perplexity double", work, carry)
+    # Equal texts have equal sums, so a text's hash is its key, and the sum over all copies is shared out.
+    keyed = documents.filter("text <> ''").select(F.xxhash64(F.col("text").cast("string")).alias("same"), F.col("text").cast("string"))
+    dealt = keyed.mapInArrow(grams, "same long, gram long, n int, bits float")
+    known = dealt.join(model, "gram").groupBy("same").agg(F.sum(F.col("n") * F.col("value") + F.col("word") * F.col("bits")).alias("known"))
+    out = texts.append(documents.withColumn("same", F.xxhash64(F.col("text").cast("string"))), "spelt double, size long, spelling double, repetition double", whole, [*carry, "same"])
+    copies = out.groupBy("same").agg(F.count("*").alias("copies")).join(known, "same")
+    bits = F.col("spelt") - F.coalesce(F.col("known") / F.col("copies"), F.lit(0.0))
+    return out.join(copies, "same", "left").select(*carry, F.when(F.col("size") > 0, F.pow(F.lit(2.0), bits / F.col("size"))).alias("perplexity"), "spelling", "repetition")
 
 
 def judged(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``lang``, ``perplexity``, the bounds ``lowest`` and ``highest``, and ``kept``.
+    """Per document: ``doc_id``, ``lang``, the ``MEASURES``, the bounds ``lowest`` and ``highest`` of the perplexity, and ``kept``.
 
     Trusted are the documents that ``labels`` (doc_id, quality) gives quality 1. Each language has
     its own bounds, taken over all its trusted documents; a null language is one of its own. A
-    document is kept if it lies within them, if it has no text to judge, or if no trusted document has its language.
+    document is kept if all measures lie within them, if it has no text to judge, or if no trusted document has its language.
     """
     documents = documents.select("doc_id", "lang", "text")
     good = labels.filter("quality = 1").select("doc_id").distinct()
-    model = train(within(documents, good).select("text"))
+    trusted = within(documents, good).select("text")
+    spelling, (model, unknown) = train(trusted), count_words(trusted)
     folder = fresh_folder(documents.sparkSession, "quality")
-    scored = perplexity(documents, model, ["doc_id", "lang"])
+    scored = perplexity(documents, spelling, model, unknown, ["doc_id", "lang"])
     scored.write.parquet(f"{folder}/scored")
     scored = documents.sparkSession.read.schema(scored.schema).parquet(f"{folder}/scored")
-    bounds = scored.join(good, "doc_id", "left_semi").groupBy("lang").agg(F.percentile_approx("perplexity", [TAIL, 1 - TAIL], 10_000).alias("bounds"))
-    bounds = bounds.select(F.col("lang").alias("of"), (F.col("bounds")[0] / SLACK).alias("lowest"), (F.col("bounds")[1] * SLACK).alias("highest"))
-    kept = F.coalesce(F.col("perplexity").between(F.col("lowest"), F.col("highest")), F.lit(True))
-    return scored.join(bounds, scored["lang"].eqNullSafe(bounds["of"]), "left").drop("of").withColumn("kept", kept)
+    quantiles = [F.percentile_approx(measure, [TAIL, 1 - TAIL], 10_000).alias(f"{measure} bounds") for measure in MEASURES]
+    bounds = scored.join(good, "doc_id", "left_semi").groupBy(F.col("lang").alias("of")).agg(*quantiles)
+    lowest, highest = ({measure: op(F.col(f"{measure} bounds")[i]) for measure in MEASURES} for i, op in enumerate((lambda x: x / SLACK, lambda x: x * SLACK)))
+    kept = F.lit(True)
+    for measure in MEASURES:
+        kept &= F.coalesce(F.col(measure).between(lowest[measure], highest[measure]), F.lit(True))
+    judged = scored.join(bounds, scored["lang"].eqNullSafe(bounds["of"]), "left")
+    return judged.select("doc_id", "lang", *MEASURES, lowest["perplexity"].alias("lowest"), highest["perplexity"].alias("highest"), kept.alias("kept"))

@@ -122,6 +122,23 @@ def test_quality_rejects_junk_and_keeps_prose(spark):
     assert all(kept[i] for i in range(310, 312))
 
 
+def test_quality_rejects_real_words_in_unlikely_order(spark):
+    def ordered(seed: int) -> str:  # each word has three that can follow it
+        numbers, at, words = random.Random(seed), seed % len(WORDS), []
+        for _ in range(120):
+            words.append(WORDS[at])
+            at = (at * 7 + numbers.choice([1, 5, 11])) % len(WORDS)
+        return " ".join(words)
+
+    mixed = [" ".join(random.Random(i).sample(ordered(i).split(), 120)) for i in range(10)]
+    repeated = [" ".join(word for word in ordered(i).split()[:10] for _ in range(12)) for i in range(10)]
+    rows = [ordered(i) for i in range(500)] + mixed + repeated
+    labels = spark.createDataFrame([(i, 1) for i in range(400)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in quality.judged(documents(spark, rows), labels).collect()}
+    assert sum(kept[i] for i in range(500)) >= 495
+    assert not any(kept[i] for i in range(500, 520))
+
+
 def test_model_probabilities_sum_to_one(spark):
     import numpy as np
 
