@@ -4,9 +4,9 @@ A random walk reads a passage word by word: at each step it notes the word it st
 moves on or not, by a random bit of that word. Two passages a few edits apart soon stand on the
 same words again, so a small edit distance becomes a small Hamming distance between their notes.
 Comparing a few sampled notes then finds likely matches, and repeating with fresh bits finds
-nearly all. Every window of a document takes part, with walks as long as the benchmark items of
-its class; a window leaves as soon as its notes fit no item. Candidates are confirmed by their
-exact edit distance in words.
+nearly all. The walks of different repeats are short and start at places spread over the whole item,
+so that some of them miss the edits wherever these gather. Every place of a document takes part;
+it leaves as soon as its notes fit no item. Candidates are confirmed by their exact edit distance in words.
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from clickpath.llm import texts
 
 EDIT_SHARE = 0.1  # words changed, added or left out, of an item's words
-REPEATS = 8
+REPEATS = 16
 SAMPLES = 4  # notes compared per repeat
+STEPS = 12  # of a walk, which moves on every other step
+NEIGHBOURS = 5  # words that a walk may start from
 LEAST_WORDS = 8  # shorter items are common phrases and are not searched
 _BLANKS = np.zeros(64, np.uint64)
 PIECE_BYTES = 512 << 10  # of text searched at once, so that its hashes stay in the processor's cache
@@ -35,18 +37,24 @@ def _hashed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         return texts.word_hashes(data, starts, ends), first
 
 
-def _plans(items: list[np.ndarray]) -> Iterator[tuple[int, list[int], list[int]]]:
-    """For each repeat and class of item sizes: a seed, the sampled steps, and the items."""
-    classes: dict[int, list[int]] = {}
-    for i, words in enumerate(items):
-        if len(words) >= LEAST_WORDS:
-            classes.setdefault(len(words).bit_length(), []).append(i)
+def _plans(items: list[np.ndarray]) -> Iterator[tuple[int, list[int], dict[int, int]]]:
+    """For each repeat: a seed, the sampled steps, and the word of each item that its walk starts from.
+
+    That word is noted first. Of a few neighbours it is the one rarest in all items, as most places
+    of a document then leave at once.
+    """
     random = np.random.default_rng(7)
-    for size, members in classes.items():
-        steps = int(1.5 * 2 ** (size - 1))  # a walk moves on every other step, so it stays inside the item
-        for _ in range(REPEATS):
-            later = random.choice(np.arange(4, min(steps, 64)), SAMPLES - 1, replace=False)
-            yield int(random.integers(1, 1 << 62)) * 2 + 1, [int(random.integers(4)), *sorted(later.tolist())], members
+    long = {i: words for i, words in enumerate(items) if len(words) >= LEAST_WORDS}
+    _, number, counts = np.unique(np.concatenate([*long.values(), _BLANKS]), return_inverse=True, return_counts=True)
+    common = dict(zip(long, np.split(counts[number], np.cumsum([len(words) for words in long.values()])), strict=False))
+    for repeat in range(REPEATS):
+        starts = {}
+        for i, words in long.items():
+            room = len(words) - LEAST_WORDS  # the last start leaves room for the walk
+            start = room * repeat // (REPEATS - 1)
+            starts[i] = start + int(np.argmin(common[i][start : min(start + NEIGHBOURS, room + 1)]))
+        later = random.choice(np.arange(2, STEPS), SAMPLES - 1, replace=False)
+        yield int(random.integers(1, 1 << 62)) * 2 + 1, [0, *sorted(later.tolist())], starts
 
 
 def _notes(words: np.ndarray, at: np.ndarray, seed: int, steps: list[int], known: list | None) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
@@ -105,15 +113,16 @@ class Index:
         self.ids, self.items = ids, [hashes[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
         self.repeats = []
         with np.errstate(over="ignore"):
-            for seed, steps, members in _plans(self.items):
+            for seed, steps, starts in _plans(self.items):
                 rows = []
-                for i in members:
-                    rows.append(np.array(_notes(np.r_[self.items[i], _BLANKS], np.zeros(1, np.int64), seed, steps, None)[1])[:, 0])
-                notes = np.array(rows)
-                by_note: dict[int, list[int]] = {}
-                for i, note in zip(members, notes[:, -1].tolist(), strict=True):
-                    by_note.setdefault(note, []).append(i)
-                self.repeats.append((seed, steps, [_table(notes[:, k]) for k in range(SAMPLES)], by_note))
+                for i, start in starts.items():
+                    rows.append(np.array(_notes(np.r_[self.items[i], _BLANKS], np.array([start]), seed, steps, None)[1])[:, 0])
+                notes = np.array(rows, np.uint64).reshape(-1, SAMPLES)
+                by_note: dict[int, list[tuple[int, int]]] = {}
+                for (i, start), note in zip(starts.items(), notes[:, -1].tolist(), strict=True):
+                    by_note.setdefault(note, []).append((i, start))
+                if by_note:
+                    self.repeats.append((seed, steps, [_table(notes[:, k]) for k in range(SAMPLES)], by_note))
 
     def search(self, data: np.ndarray, offsets: np.ndarray) -> list[dict[int, int]]:
         """For each text, the items it holds and their edit distances."""
@@ -126,10 +135,10 @@ class Index:
         with np.errstate(over="ignore"):
             for seed, steps, known, by_note in self.repeats:
                 at, _, notes = _notes(padded, places, seed, steps, known)
-                for place, note in zip(at.tolist(), notes.tolist(), strict=True):
-                    candidates.update((place, i) for i in by_note.get(note, ()))
-        for place, i in sorted(candidates):
-            row = int(np.searchsorted(first, place, "right")) - 1
+                of = np.searchsorted(first, at, "right") - 1
+                for row, place, note in zip(of.tolist(), at.tolist(), notes.tolist(), strict=True):
+                    candidates.update((row, place - start, i) for i, start in by_note.get(note, ()))
+        for row, place, i in sorted(candidates):
             item, allowed = self.items[i], int(EDIT_SHARE * len(self.items[i]))
             if found[row].get(i, allowed + 1) == 0:
                 continue

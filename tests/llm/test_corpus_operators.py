@@ -92,6 +92,19 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert not any(row.leaks for row in found[len(items) :])
 
 
+@pytest.mark.parametrize("place", [0, 28, 56])
+def test_benchmark_items_are_found_with_edits_in_one_place(spark, place):
+    items = [prose(seed, 60) for seed in range(2000, 2030)]
+    rows = []
+    for item in items:
+        words = item.split()
+        words[place : place + 4] = ["other"] * 4
+        rows.append(f"{prose(len(rows))} {' '.join(words)} {prose(77)}")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.with_leaks(documents(spark, rows), benchmark, carry=["doc_id"]).orderBy("doc_id").collect()
+    assert [[(x.item_id, x.distance) for x in row.leaks] for row in found] == [[(i, 4)] for i in range(len(items))]
+
+
 @pytest.mark.parametrize(("item", "window", "edits"), [("a b c d", "x a b c d y", 0), ("a b c d", "a x c d", 1), ("a b c", "a b x c", 1), ("a b", "", 2)])
 def test_edit_distance(item, window, edits):
     assert decontaminate.edit_distance([ord(w) for w in item.split()], [ord(w) for w in window.split()]) == edits
