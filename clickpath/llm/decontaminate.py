@@ -25,7 +25,7 @@ REPEATS = 16
 SAMPLES = 4  # notes compared per repeat
 STEPS = 12  # of a walk, which moves on every other step
 NEIGHBOURS = 5  # words that a walk may start from
-LEAST_WORDS = 8  # shorter items are common phrases and are not searched
+LEAST_WORDS = 8  # shorter items allow no edits; they are searched by the hash of all their words
 _BLANKS = np.zeros(64, np.uint64)
 PIECE_BYTES = 512 << 10  # of text searched at once, so that its hashes stay in the processor's cache
 BLOCK_BYTES = 8 << 20  # of benchmark text searched for in one pass
@@ -80,6 +80,14 @@ def _notes(words: np.ndarray, at: np.ndarray, seed: int, steps: list[int], known
     return at, every, note
 
 
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each place on; the last places have none."""
+    run = np.zeros(max(0, len(words) - length + 1), np.uint64)
+    for k in range(length):
+        run = (run + words[k : k + len(run)]) * np.uint64(0x9E3779B97F4A7C15)
+    return run
+
+
 def _table(notes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     quick = np.zeros(1 << 16, bool)
     quick[notes >> np.uint64(48)] = True
@@ -112,7 +120,11 @@ class Index:
         hashes, first = _hashed(*texts.flat(pa.array(passages, pa.string())))
         self.ids, self.items = ids, [hashes[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
         self.repeats = []
+        self.short: dict[int, dict[int, list[int]]] = {}
         with np.errstate(over="ignore"):
+            for i, words in enumerate(self.items):
+                if 0 < len(words) < LEAST_WORDS:
+                    self.short.setdefault(len(words), {}).setdefault(int(_runs(words, len(words))[0]), []).append(i)
             for seed, steps, starts in _plans(self.items):
                 rows = []
                 for i, start in starts.items():
@@ -133,6 +145,13 @@ class Index:
         padded, places = np.r_[hashes, _BLANKS], np.arange(len(hashes))
         candidates = set()
         with np.errstate(over="ignore"):
+            for length, by_run in self.short.items():
+                runs = _runs(hashes, length)
+                at = np.flatnonzero(np.isin(runs, np.array(list(by_run), np.uint64)))
+                of = np.searchsorted(first, at, "right") - 1
+                inside = at + length <= first[of + 1]
+                for row, run in set(zip(of[inside].tolist(), runs[at[inside]].tolist(), strict=True)):
+                    found[row].update(dict.fromkeys(by_run[run], 0))
             for seed, steps, known, by_note in self.repeats:
                 at, _, notes = _notes(padded, places, seed, steps, known)
                 of = np.searchsorted(first, at, "right") - 1
@@ -168,8 +187,8 @@ def with_leaks(documents: DataFrame, benchmark: DataFrame, carry: list[str] | No
     """The documents with ``leaks``: the benchmark items they hold, each with its edit distance in words.
 
     Words are runs of letters and digits without regard to ASCII case. An item counts if its distance
-    to a stretch of the text is at most a tenth of its words. Null and empty texts hold none, nor
-    does any text hold an item of fewer than eight words. The benchmark (item_id, text) is searched
+    to a stretch of the text is at most a tenth of its words, so one of fewer than ten words must be
+    there unchanged. Null and empty texts hold none, and items without words are in no text. The benchmark (item_id, text) is searched
     for in blocks of bounded size, each in one pass over the documents without a shuffle.
     """
     carry = [c for c in (documents.columns if carry is None else carry) if c != "leaks"]

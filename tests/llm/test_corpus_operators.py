@@ -105,6 +105,13 @@ def test_benchmark_items_are_found_with_edits_in_one_place(spark, place):
     assert [[(x.item_id, x.distance) for x in row.leaks] for row in found] == [[(i, 4)] for i in range(len(items))]
 
 
+def test_short_benchmark_items_are_found_unchanged(spark):
+    benchmark = spark.createDataFrame([(1, "Who is it?"), (2, "why"), (3, "a b c d e f g"), (4, "..."), (5, "who is IT")], "item_id long, text string")
+    rows = ["so who is it now", "who is", "it? Why", "a b c d e f g", "a b c d e f", "g h", "who was it", None]
+    found = decontaminate.with_leaks(documents(spark, rows).coalesce(1), benchmark, carry=["doc_id"]).orderBy("doc_id").collect()
+    assert [[(x.item_id, x.distance) for x in row.leaks] for row in found] == [[(1, 0), (5, 0)], [], [(2, 0)], [(3, 0)], [], [], [], []]
+
+
 @pytest.mark.parametrize(("item", "window", "edits"), [("a b c d", "x a b c d y", 0), ("a b c d", "a x c d", 1), ("a b c", "a b x c", 1), ("a b", "", 2)])
 def test_edit_distance(item, window, edits):
     assert decontaminate.edit_distance([ord(w) for w in item.split()], [ord(w) for w in window.split()]) == edits
