@@ -16,9 +16,9 @@ from clickpath.session import fresh_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are more likely toxic than not go."""
+    """Documents that the toxicity operator marks as toxic go."""
     model = toxic.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxic.toxicity(docs, model, threshold=0.5).filter("predicted = 0").select(*docs.columns)
+    return toxic.toxicity(docs, model).filter("predicted = 0").select(*docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The corpus operators on small made-up rows, against brute force, exact round trips and planted cases."""
 
 import hashlib
+import inspect
 import itertools
 import os
 import random
@@ -268,6 +269,18 @@ def test_pipeline_drops_planted_documents(spark, tmp_path):
     assert kept[103] == 0
 
 
+def test_toxicity_stage_uses_the_threshold_of_the_operator(spark, tmp_path, monkeypatch):
+    usual = inspect.signature(toxicity.toxicity).parameters["threshold"].default
+
+    def scored(docs, model, threshold=usual):
+        return docs.withColumn("predicted", (F.col("doc_id") / 10 >= threshold).cast("int"))
+
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(toxicity, "toxicity", scored)
+    kept = corpus_pipeline.drop_toxic(spark, documents(spark, [prose(i) for i in range(10)]), str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 2}
+
+
 def test_flat_texts_of_sliced_arrays():
     data, offsets = texts.flat(pa.array(["ab", None, "cde", ""]).slice(1))
     assert (data.tobytes(), offsets.tolist()) == (b"cde", [0, 0, 3, 3])
