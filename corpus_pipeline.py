@@ -28,9 +28,20 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a similarity of 0.8 or more, the one of the smallest doc_id stays."""
-    others = near_dedup.near_duplicates(docs, shingle_words=5).filter("not kept").select("doc_id")
-    return without(docs, others)
+    """Of documents linked by a similarity of 0.8 or more, one row of the smallest doc_id stays.
+
+    Rows are told apart by a key of their own, as a doc_id may be null or repeated. Of rows without
+    words, one stays for each doc_id, and all that have none.
+    """
+    folder = fresh_folder(spark, "corpus")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    found = near_dedup.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=5)
+    found = found.withColumnRenamed("doc_id", "row_key").join(rows.select("row_key", "doc_id"), "row_key")
+    worded = F.col("n_shingles") > 0
+    group = [worded.alias("worded"), F.when(~worded, F.col("doc_id")).alias("id"), F.when(worded | F.col("doc_id").isNull(), F.col("component_id")).alias("component")]
+    first = found.groupBy(*group).agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")).select("first.row_key")
+    return without(rows, found.select("row_key").join(first, "row_key", "left_anti"), "row_key").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

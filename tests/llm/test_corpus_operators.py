@@ -281,6 +281,13 @@ def test_toxicity_stage_uses_the_threshold_of_the_operator(spark, tmp_path, monk
     assert {r.doc_id for r in kept.collect()} == {0, 1, 2}
 
 
+def test_near_duplicate_stage_tells_rows_apart(spark):
+    one, two, three, four = (prose(i, 40) for i in range(4))
+    rows = [(1, one), (1, one), (2, two), (3, one), (3, three), (None, four), (None, four), (None, two), (5, None), (5, None), (None, ""), (None, "")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, one), (2, two), (3, three), (None, four), (5, None), (None, ""), (None, "")]))
+
+
 def test_flat_texts_of_sliced_arrays():
     data, offsets = texts.flat(pa.array(["ab", None, "cde", ""]).slice(1))
     assert (data.tobytes(), offsets.tolist()) == (b"cde", [0, 0, 3, 3])
