@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm import bpe, decontaminate, html_text, language_id, near_dedup, quality, top_k, toxicity, url_filter
+from clickpath.llm import bpe, decontaminate, divergence, html_text, language_id, near_dedup, quality, resample, top_k, toxicity, url_filter, vector_dedup
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -72,3 +72,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = toxicity.fit_toxicity(documents, _read(spark, folder, "labels").filter(~held_out))
     return toxicity.toxicity(documents, model, carry=["doc_id"]).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the ten terms that most set each of them off."""
+    return divergence.source_divergence(_read(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links with those of its label at a cosine of 0.93 or more, and its component."""
+    return vector_dedup.near_duplicate_vectors(_read(spark, folder, "embeddings"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight by its likeness to the benchmark texts, and the rank of the quarter that is drawn."""
+    return resample.importance_sample(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
