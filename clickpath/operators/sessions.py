@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickpath.session import fresh_folder
 from clickpath.sources.tables import as_date
 
 SUMMARY_COLUMNS = ["session_id", "user_id", "start_time", "end_time", "visit_length", "step_length"]
@@ -211,12 +212,20 @@ def filter_sessions(sessions: DataFrame, cohort: CohortFilter) -> DataFrame:
 def cohort_actions(actions: DataFrame, cohort: DataFrame) -> DataFrame:
     """Every action of the cohort's sessions, repeated rows kept (a left semi-join).
 
-    The cohort side can hold millions of sessions, so no broadcast is forced; adaptive
-    execution broadcasts it when its measured size is small and splits the skewed
-    session partitions of the action side otherwise.
+    The cohort's session ids are written first. Read back, they are shuffled for the join
+    alone, so adaptive execution can broadcast them if they are few and otherwise split
+    the partition of a crawler session; it can't split one that also serves the grouping
+    by which the cohort was made.
     """
-    columns = actions.columns
-    return actions.join(cohort.select("session_id"), "session_id", "left_semi").select(*columns)
+    spark, folder = cohort.sparkSession, fresh_folder(cohort.sparkSession, "cohort")
+    ids = cohort.select("session_id")
+    ids.write.parquet(folder)
+    return actions.join(spark.read.schema(ids.schema).parquet(folder), "session_id", "left_semi").select(*actions.columns)
+
+
+def of_cohort(counts: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The rows of the cohort's sessions among counts that hold few rows per session."""
+    return counts.join(cohort.select("session_id"), "session_id", "left_semi").select(*counts.columns)
 
 
 def actions_of_chosen_sessions(actions: DataFrame, chosen: DataFrame) -> DataFrame:

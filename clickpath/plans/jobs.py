@@ -164,7 +164,7 @@ class SessionAnalysis:
                 mentions = categories.session_category_mentions(self.actions)
             else:
                 mentions = categories.mentions_of_days(self._in_range(self.days.mentions))
-            self._mentions = sessions.cohort_actions(mentions, self.cohort).checkpoint(eager=True)
+            self._mentions = sessions.of_cohort(mentions, self.cohort).checkpoint(eager=True)
         return self._mentions
 
     def write_top10_category(self) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import uuid
 
-from clickpath.operators import categories, journeys, normalize, pages, products, sampling, sessions, stats
+from clickpath.operators import categories, journeys, normalize, pages, paths, products, sampling, sessions, stats
 from clickpath.operators.sessions import CohortFilter
 from clickpath.plans import ingest, jobs, sinks, warehouse
 from clickpath.plans.tasks import decode_task_params as _decode
@@ -74,7 +74,9 @@ def _month_cohort_actions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _month_counts(spark: SparkSession, root: str) -> DataFrame:
-    return categories.category_counts(_month_cohort_actions(spark, root))
+    """Counted per session before the cohort is joined, so a crawler session arrives there as one row per category."""
+    mentions = categories.session_category_mentions(actions_between(spark, root, MONTH))
+    return categories.category_totals(sessions.of_cohort(mentions, cohort_between(spark, root, MONTH)))
 
 
 def _month_top(spark: SparkSession, root: str) -> DataFrame:
@@ -214,19 +216,19 @@ def category_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_click_counts(spark: SparkSession, root: str) -> DataFrame:
-    return categories.category_click_counts(_month_cohort_actions(spark, root))
+    return _month_counts(spark, root).where("click_count > 0").select("category_id", "click_count")
 
 
 def category_order_counts(spark: SparkSession, root: str) -> DataFrame:
-    return categories.category_order_counts(_month_cohort_actions(spark, root))
+    return _month_counts(spark, root).where("order_count > 0").select("category_id", "order_count")
 
 
 def category_pay_counts(spark: SparkSession, root: str) -> DataFrame:
-    return categories.category_pay_counts(_month_cohort_actions(spark, root))
+    return _month_counts(spark, root).where("pay_count > 0").select("category_id", "pay_count")
 
 
 def visited_categories(spark: SparkSession, root: str) -> DataFrame:
-    return categories.visited_categories(_month_cohort_actions(spark, root))
+    return _month_counts(spark, root).select("category_id")
 
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -243,7 +245,7 @@ def top10_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def session_category_clicks(spark: SparkSession, root: str) -> DataFrame:
     clicks = categories.session_category_clicks(actions_between(spark, root, MONTH))
-    return sessions.cohort_actions(clicks, cohort_between(spark, root, MONTH)).select("category_id", "session_id", "click_count")
+    return sessions.of_cohort(clicks, cohort_between(spark, root, MONTH)).select("category_id", "session_id", "click_count")
 
 
 def top_category_session_clicks(spark: SparkSession, root: str) -> DataFrame:
@@ -501,3 +503,27 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
 def search_keyword_report(spark: SparkSession, root: str) -> DataFrame:
     """Searches of each keyword and what their sessions did next, over the whole log."""
     return journeys.search_keyword_report(normalize.normalize_actions(tables.read_raw_actions(spark, root)))
+
+
+def search_payment_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Payments of each category by the keyword of the user's last search before them, over the whole log."""
+    return journeys.search_payment_attribution(normalize.normalize_actions(tables.read_raw_actions(spark, root)))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products for each buyer, by what buyers of the same products also bought, over the whole log."""
+    return journeys.product_recommendations(normalize.normalize_actions(tables.read_raw_actions(spark, root)))
+
+
+# --- paths ----------------------------------------------------------------------------
+
+
+def ordered_page_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """For every readable page-flow request, how many sessions walk its pages in order within half an hour."""
+    requests = _decode(tables.read_tasks(spark, root)).where("valid and task_type = 'page'")
+    return paths.ordered_page_funnel(normalize.normalize_actions(tables.read_raw_actions(spark, root)), requests)
+
+
+def frequent_page_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Page paths of any length that at least one session in a hundred takes, over the whole log."""
+    return paths.frequent_page_paths(normalize.normalize_actions(tables.read_raw_actions(spark, root)))

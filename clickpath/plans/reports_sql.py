@@ -602,6 +602,67 @@ SELECT keyword, CAST(sum(n) AS BIGINT) AS search_count, count(*) AS session_coun
        count(*) FILTER (WHERE paid) AS paid_sessions
 FROM later GROUP BY keyword"""
 
+SEARCH_PAYMENT_ATTRIBUTION_SQL = "WITH " + _NORM + """,
+searches AS (
+  SELECT user_id, action_time, min(lower(trim(search_keyword, ' '))) AS keyword
+  FROM norm WHERE user_id IS NOT NULL AND trim(search_keyword, ' ') <> '' GROUP BY ALL
+),
+payments AS (SELECT user_id, action_time, unnest(pay_category_ids) AS category_id FROM norm WHERE user_id IS NOT NULL)
+SELECT coalesce(s.keyword, '') AS keyword, p.category_id, count(*) AS payment_count
+FROM payments p ASOF LEFT JOIN searches s ON s.user_id = p.user_id AND p.action_time >= s.action_time
+GROUP BY ALL"""
+
+PRODUCT_RECOMMENDATIONS_SQL = "WITH " + _NORM + """,
+bought AS (SELECT DISTINCT user_id, unnest(pay_product_ids) AS product FROM norm WHERE user_id IS NOT NULL),
+buyers AS (SELECT product, count(*) AS n FROM bought GROUP BY product),
+both_bought AS (
+  SELECT a.product AS owned, b.product AS product, count(*) AS n
+  FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.product <> b.product GROUP BY ALL
+),
+scores AS (
+  SELECT u.user_id, c.product AS product_id, round(sum(c.n / sqrt(CAST(x.n AS DOUBLE) * y.n)), 6) AS score
+  FROM bought u JOIN both_bought c ON c.owned = u.product
+  JOIN buyers x ON x.product = c.owned JOIN buyers y ON y.product = c.product
+  GROUP BY ALL
+)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS INT) AS rank, product_id, score
+FROM scores s WHERE NOT EXISTS (SELECT 1 FROM bought b WHERE b.user_id = s.user_id AND b.product = s.product_id)
+QUALIFY rank <= 10"""
+
+# Paths of up to 12 pages are listed; the frequent ones of the tables are shorter.
+FREQUENT_PAGE_PATHS_SQL = "WITH " + _NORM + """,
+walks AS (
+  SELECT session_id, list(page_id ORDER BY action_time, page_id) AS pages
+  FROM norm WHERE page_id IS NOT NULL GROUP BY session_id
+),
+starts AS (SELECT session_id, pages, unnest(range(1, len(pages))) AS first FROM walks),
+parts AS (SELECT session_id, pages[first : first + 11] AS pages FROM starts),
+taken AS (SELECT DISTINCT session_id, pages[1 : n] AS path FROM (SELECT *, unnest(range(2, len(pages) + 1)) AS n FROM parts)),
+total AS (SELECT count(*) AS n FROM walks)
+SELECT array_to_string(path, '_') AS path, CAST(len(path) AS INT) AS length, count(*) AS session_count, any_value(total.n) AS total_sessions
+FROM taken, total GROUP BY taken.path
+HAVING count(*) * 100 >= any_value(total.n) AND count(*) > 1"""
+
+ORDERED_PAGE_FUNNEL_SQL = "WITH RECURSIVE " + _NORM + """,
+decoded AS (""" + DECODE_TASK_PARAMS_SQL + """),
+flows AS (SELECT task_id, start_date, end_date, target_page_flow AS flow FROM decoded WHERE task_type = 'page' AND valid AND len(target_page_flow) > 0),
+visits AS (
+  SELECT DISTINCT f.task_id, f.flow, n.session_id, n.action_time, n.page_id
+  FROM flows f JOIN norm n ON list_contains(f.flow, n.page_id) AND n.date >= coalesce(f.start_date, n.date) AND n.date <= coalesce(f.end_date, n.date)
+),
+walks AS (
+  SELECT task_id, session_id, 1 AS step, action_time AS started, action_time AS reached FROM visits WHERE page_id = flow[1]
+  UNION
+  SELECT w.task_id, w.session_id, w.step + 1, w.started, v.action_time
+  FROM walks w JOIN visits v ON v.task_id = w.task_id AND v.session_id = w.session_id AND v.page_id = v.flow[w.step + 1]
+   AND v.action_time > w.reached AND v.action_time <= w.started + INTERVAL 1800 SECONDS
+),
+reached AS (SELECT task_id, step, count(DISTINCT session_id) AS n FROM walks GROUP BY task_id, step),
+steps AS (SELECT task_id, flow, CAST(unnest(range(1, len(flow) + 1)) AS INT) AS step FROM flows)
+SELECT s.task_id, s.step, s.flow[s.step] AS page_id, coalesce(r.n, 0) AS session_count,
+       CASE WHEN f.n > 0 THEN ((200 * coalesce(r.n, 0) + f.n) // (2 * f.n)) / 100.0 END AS reach_rate
+FROM steps s LEFT JOIN reached r ON r.task_id = s.task_id AND r.step = s.step LEFT JOIN reached f ON f.task_id = s.task_id AND f.step = 1"""
+
 
 def report_sql() -> dict[str, str]:
     """Every report's reference SQL, by report name."""

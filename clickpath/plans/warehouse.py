@@ -17,6 +17,7 @@ from clickpath.plans import jobs, sinks
 from clickpath.plans.ingest import QUARANTINE_SCHEMA, ingest_action_log
 from clickpath.plans.tasks import TaskParams, decode_task_params
 from clickpath.schemas import ACTION_SCHEMA
+from clickpath.session import qualified
 from clickpath.sources import tables
 
 log = logging.getLogger(__name__)
@@ -37,9 +38,16 @@ class Catalog:
 
 
 def _register(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
-    """Make the date-partitioned folder known under ``name``, with the partitions it holds now."""
+    """Make the date-partitioned folder known under ``name``, with the partitions it holds now.
+
+    A table of that name stored elsewhere is left alone and raises an error, since requests would
+    go on reading its old rows.
+    """
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY (`date`) LOCATION '{path}'")
+    stored = spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    if stored.rstrip("/") != qualified(spark, path).rstrip("/"):
+        raise ValueError(f"table {name} is stored in {stored}, not in {path}; load the log there, or drop the table first")
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
 

@@ -35,6 +35,7 @@ def test_line_breaks_after_times_and_items_are_not_accepted(spark):
         ('[{"startAge":["10"]}]', False, None),
         ('{"startAge":"[\\"10\\"]"}', True, None),
         ('{"startAge":["10\\n"]}', True, None),
+        ('{"startAge":["10"],"startAge":["11"]}', True, 11),
         ("{}", True, None),
         ("", False, None),
         (None, False, None),
