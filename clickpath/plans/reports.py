@@ -457,6 +457,14 @@ def streaming_page_split_counts(spark: SparkSession, root: str) -> DataFrame:
     return streaming.read_page_split_counts(spark, CHECKOUT_FLOW, f"{folder}/state")
 
 
+def streaming_unpaid_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered products not paid for within half an hour, once the whole action log has streamed in."""
+
+    folder, stream = _stream_folder(spark, root, "stream-unpaid")
+    streaming.run_to_end(streaming.start_unpaid_orders(stream, f"{folder}/state", f"{folder}/checkpoint", available_now=True))
+    return streaming.read_unpaid_orders(spark, f"{folder}/state")
+
+
 def streaming_ingest_action_log(spark: SparkSession, root: str) -> DataFrame:
     """The canonical action table once the whole action log has streamed in."""
 

@@ -663,6 +663,16 @@ SELECT s.task_id, s.step, s.flow[s.step] AS page_id, coalesce(r.n, 0) AS session
        CASE WHEN f.n > 0 THEN ((200 * coalesce(r.n, 0) + f.n) // (2 * f.n)) / 100.0 END AS reach_rate
 FROM steps s LEFT JOIN reached r ON r.task_id = s.task_id AND r.step = s.step LEFT JOIN reached f ON f.task_id = s.task_id AND f.step = 1"""
 
+STREAMING_UNPAID_ORDERS_SQL = "WITH " + _NORM + """,
+orders AS (SELECT DISTINCT session_id, unnest(order_product_ids) AS product_id, action_time AS order_time FROM norm),
+payments AS (SELECT DISTINCT session_id, unnest(pay_product_ids) AS product_id, action_time AS pay_time FROM norm),
+visitors AS (SELECT session_id, min(user_id) AS user_id FROM norm GROUP BY session_id)
+SELECT o.session_id, o.product_id, o.order_time, v.user_id
+FROM orders o JOIN visitors v ON v.session_id = o.session_id
+WHERE o.order_time + INTERVAL 1800 SECONDS < (SELECT max(action_time) FROM norm)
+  AND NOT EXISTS (SELECT 1 FROM payments p WHERE p.session_id = o.session_id AND p.product_id = o.product_id
+                  AND p.pay_time BETWEEN o.order_time AND o.order_time + INTERVAL 1800 SECONDS)"""
+
 
 def report_sql() -> dict[str, str]:
     """Every report's reference SQL, by report name."""

@@ -9,9 +9,10 @@ page pairs are re-paired only on the session-days a batch touches.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -279,6 +280,94 @@ def read_page_split_counts(spark: SparkSession, flow: Sequence[int], state_path:
     )
 
 
+# --- orders not paid in time ----------------------------------------------------------
+
+PAY_WITHIN = 1800  # seconds
+ORDER_STATE_SCHEMA = "session_id string, product_id bigint, order_time timestamp_ntz, day date, batch_id bigint"
+PAYMENT_STATE_SCHEMA = "session_id string, product_id bigint, pay_time timestamp_ntz, day date, batch_id bigint"
+VISITOR_STATE_SCHEMA = "session_id string, user_id bigint, latest timestamp_ntz, batch_id bigint"
+WARNING_SCHEMA = "session_id string, product_id bigint, order_time timestamp_ntz, unpaid boolean, batch_id bigint"
+
+
+def _later(time: Column, seconds: int) -> Column:
+    return F.timestamp_add("SECOND", F.lit(seconds), time)
+
+
+def judged_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each order with ``unpaid``: its session paid for the product neither at that time nor within ``PAY_WITHIN`` seconds."""
+    in_time = (F.col("pay_time") >= F.col("order_time")) & (F.col("pay_time") <= _later(F.col("order_time"), PAY_WITHIN))
+    order = ["session_id", "product_id", "order_time"]
+    paid = orders.join(payments, ["session_id", "product_id"]).where(in_time).select(*order).distinct().withColumn("paid", F.lit(True))
+    return orders.join(paid, order, "left").select(*order, F.col("paid").isNull().alias("unpaid"))
+
+
+def start_unpaid_orders(raw_stream: DataFrame, state_path: str, checkpoint: str, available_now: bool = False,
+                        processing_time: str | None = None) -> StreamingQuery:
+    """Warn of ordered products that aren't paid for in time, and take warnings back that late rows refute.
+
+    The clock is the latest action time that has arrived. Each micro-batch judges the orders
+    whose time ran out since the last one, and again those that its own orders and payments
+    concern, however late these are. Orders and payments are stored by day, and only the days
+    in question are read. What a batch finds goes into a changelog under its batch id; a
+    replayed batch sees the same earlier batches and replaces its own rows.
+    """
+    actions = normalize.normalize_actions(raw_stream).select("session_id", "user_id", "action_time", "order_product_ids", "pay_product_ids")
+    state, spark = state_path.rstrip("/"), raw_stream.sparkSession
+    _create_state(spark, f"{state}/orders", ORDER_STATE_SCHEMA, "day", "batch_id")
+    _create_state(spark, f"{state}/payments", PAYMENT_STATE_SCHEMA, "day", "batch_id")
+    _create_state(spark, f"{state}/visitors", VISITOR_STATE_SCHEMA, "batch_id")
+    _create_state(spark, f"{state}/warnings", WARNING_SCHEMA, "batch_id")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, number = batch.sparkSession, int(batch_id)
+        batch = batch.persist()
+        new = {}
+        for name, schema, ids, time in (
+            ("orders", ORDER_STATE_SCHEMA, "order_product_ids", "order_time"),
+            ("payments", PAYMENT_STATE_SCHEMA, "pay_product_ids", "pay_time"),
+        ):
+            items = batch.select("session_id", F.explode(ids).alias("product_id"), F.col("action_time").alias(time)).distinct()
+            tagged = items.select("*", F.to_date(time).alias("day"), F.lit(number).cast("bigint").alias("batch_id"))
+            tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(f"{state}/{name}")
+            new[name] = _read_state(spark, f"{state}/{name}", schema).where(F.col("batch_id") == number)
+        visitors = batch.groupBy("session_id").agg(F.min("user_id").alias("user_id"), F.max("action_time").alias("latest"))
+        visitors.write.mode("overwrite").parquet(_batch_path(f"{state}/visitors", number))
+        batch.unpersist()
+
+        clock = _read_state(spark, f"{state}/visitors", VISITOR_STATE_SCHEMA).where(F.col("batch_id") <= number)
+        before, now = clock.agg(F.max(F.when(F.col("batch_id") < number, F.col("latest"))), F.max("latest")).first()
+        if now is None:
+            return
+        limit = dt.timedelta(seconds=PAY_WITHIN)
+        # The calendar days on which orders may have changed: a short list used for partition pruning.
+        days = {row.day - dt.timedelta(days=back) for items in new.values() for row in items.select("day").distinct().collect() for back in (0, 1)}
+        if before is not None:
+            days |= {(before - limit).date() + dt.timedelta(days=i) for i in range((now - before).days + 2)}
+        stored = {
+            name: _read_state(spark, f"{state}/{name}", schema).where((F.col("batch_id") <= number) & F.col("day").isin(list(wanted)))
+            for name, schema, wanted in (
+                ("orders", ORDER_STATE_SCHEMA, days), ("payments", PAYMENT_STATE_SCHEMA, days | {day + dt.timedelta(days=1) for day in days})
+            )
+        }
+        touched = new["orders"].select("session_id", "product_id").union(new["payments"].select("session_id", "product_id")).distinct()
+        due = stored["orders"].where(F.col("order_time") < F.lit(now - limit)).select("session_id", "product_id", "order_time").distinct()
+        just_due = F.lit(True) if before is None else F.col("order_time") >= F.lit(before - limit)
+        concerned = due.join(touched.withColumn("touched", F.lit(True)), ["session_id", "product_id"], "left").where(F.col("touched").isNotNull() | just_due)
+        judged = judged_orders(concerned.drop("touched"), stored["payments"].select("session_id", "product_id", "pay_time"))
+        judged.write.mode("overwrite").parquet(_batch_path(f"{state}/warnings", number))
+
+    return _start(actions, "append", write, checkpoint, available_now, processing_time)
+
+
+def read_unpaid_orders(spark: SparkSession, state_path: str) -> DataFrame:
+    """The standing warnings: ``session_id``, ``product_id``, ``order_time`` and the session's smallest ``user_id``."""
+    state = state_path.rstrip("/")
+    warnings = _read_state(spark, f"{state}/warnings", WARNING_SCHEMA).groupBy("session_id", "product_id", "order_time")
+    standing = warnings.agg(F.max_by("unpaid", "batch_id").alias("unpaid")).where("unpaid")
+    visitors = _read_state(spark, f"{state}/visitors", VISITOR_STATE_SCHEMA).groupBy("session_id").agg(F.min("user_id").alias("user_id"))
+    return standing.join(visitors, "session_id").select("session_id", "product_id", "order_time", "user_id")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to process everything that has arrived."""
     run_until_caught_up(query)

@@ -124,3 +124,30 @@ def test_page_split_counts_stream_random_arrival_order(spark):
     actions = normalize.normalize_actions(raw_actions(spark, rows))
     want = pages.page_split_counts(pages.page_flow_matches(pages.page_transitions(actions), pairs), pairs)
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_unpaid_orders_are_warned_of_withdrawn_and_survive_a_replay(spark, tmp_path):
+    incoming, state, checkpoint = (str(tmp_path / name) for name in ("incoming", "state", "checkpoint"))
+
+    def arrive(*rows):
+        """Made-up orders (time, session, ordered, paid) as one more file, and what the stream then warns of."""
+        log = [{"session_id": s, "user_id": 7, "action_time": f"2026-11-{at}", "order_product_ids": o, "pay_product_ids": p} for at, s, o, p in rows]
+        raw_actions(spark, log).coalesce(1).write.mode("append").parquet(incoming)
+        return run()
+
+    def run():
+        streaming.run_to_end(streaming.start_unpaid_orders(read_action_stream(spark, incoming), state, checkpoint, available_now=True))
+        return sorted((r.session_id, r.product_id, r.order_time.minute) for r in streaming.read_unpaid_orders(spark, state).collect())
+
+    assert arrive(("05 10:00:00", "a", "1,1,2", None), ("05 10:10:00", "b", "1", None)) == []
+    assert arrive(("05 10:30:00", "a", None, "2")) == []  # exactly half an hour is in time
+    first = [("a", 1, 0)]
+    assert arrive(("05 10:35:00", "c", None, None)) == first
+    assert arrive(("05 12:00:00", "a", None, "1")) == [*first, ("b", 1, 10)]  # too late
+    replayed = [("b", 1, 10), ("c", 5, 59)]
+    assert arrive(("05 10:20:00", "a", None, "1"), ("04 23:59:00", "c", "5", None)) == replayed  # late rows count
+    # A batch whose end was not recorded runs again.
+    for name in ("4", ".4.crc"):
+        (tmp_path / "checkpoint" / "commits" / name).unlink(missing_ok=True)
+    assert run() == replayed
+    assert arrive(("05 00:29:00", "c", None, "5")) == [("b", 1, 10)]  # paid for after midnight
