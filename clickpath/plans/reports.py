@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import uuid
 
-from clickpath.operators import categories, journeys, normalize, pages, paths, products, sampling, sessions, stats
+from clickpath.operators import categories, journeys, normalize, pages, paths, products, sampling, sessions, stats, traffic
 from clickpath.operators.sessions import CohortFilter
 from clickpath.plans import ingest, jobs, sinks, warehouse
 from clickpath.plans.tasks import decode_task_params as _decode
@@ -41,6 +41,8 @@ CATEGORY_IDS = tuple(range(1, 11))
 PRODUCT_TASK = "month products"
 # Files of the action log that a stream takes up at once.
 FILES_PER_BATCH = 32
+# The first day of the month's second half.
+MID_MONTH = dt.date(2026, 11, 16)
 # The target page flow of the checkout report.
 CHECKOUT_FLOW = (1, 2, 3, 4, 5)
 # The task whose parameters the combined-filter report applies.
@@ -535,3 +537,22 @@ def ordered_page_funnel(spark: SparkSession, root: str) -> DataFrame:
 def frequent_page_paths(spark: SparkSession, root: str) -> DataFrame:
     """Page paths of any length that at least one session in a hundred takes, over the whole log."""
     return paths.frequent_page_paths(normalize.normalize_actions(tables.read_raw_actions(spark, root)))
+
+
+# --- traffic --------------------------------------------------------------------------
+
+
+def user_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's visits, split at pauses of more than half an hour, over the whole log."""
+    return traffic.user_visits(normalize.normalize_actions(tables.read_raw_actions(spark, root)))
+
+
+def open_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """How many sessions are open in each minute of the whole log."""
+    return traffic.open_sessions(sessions.session_profiles(normalize.normalize_actions(tables.read_raw_actions(spark, root))))
+
+
+def returning_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """For each category, about how many users clicked it in either half of the month and in both."""
+    sketches = traffic.visitor_sketches(normalize.normalize_actions(tables.read_raw_actions(spark, root)))
+    return traffic.returning_visitors(sketches, MID_MONTH)

@@ -673,6 +673,37 @@ WHERE o.order_time + INTERVAL 1800 SECONDS < (SELECT max(action_time) FROM norm)
   AND NOT EXISTS (SELECT 1 FROM payments p WHERE p.session_id = o.session_id AND p.product_id = o.product_id
                   AND p.pay_time BETWEEN o.order_time AND o.order_time + INTERVAL 1800 SECONDS)"""
 
+USER_VISITS_SQL = "WITH " + _NORM + """,
+paused AS (
+  SELECT user_id, action_time, coalesce(date_diff('second', lag(action_time) OVER w, action_time) > 1800, true) AS begins
+  FROM norm WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY action_time)
+),
+numbered AS (
+  SELECT user_id, action_time,
+         count(*) FILTER (WHERE begins) OVER (PARTITION BY user_id ORDER BY action_time RANGE UNBOUNDED PRECEDING) AS visit
+  FROM paused
+)
+SELECT user_id, CAST(visit AS INT) AS visit, min(action_time) AS start_time, max(action_time) AS end_time, CAST(count(*) AS INT) AS action_count
+FROM numbered GROUP BY user_id, visit"""
+
+OPEN_SESSIONS_SQL = "WITH " + _NORM + """,
+sessions AS (SELECT date_trunc('minute', min(action_time)) AS first, date_trunc('minute', max(action_time)) AS last FROM norm GROUP BY session_id),
+minutes AS (SELECT unnest(generate_series(min(first), max(last), INTERVAL 1 MINUTE)) AS minute FROM sessions),
+opened AS (SELECT first AS minute, count(*) AS n FROM sessions GROUP BY first),
+closed AS (SELECT last + INTERVAL 1 MINUTE AS minute, count(*) AS n FROM sessions GROUP BY last)
+SELECT minute, CAST(sum(coalesce(o.n, 0) - coalesce(c.n, 0)) OVER (ORDER BY minute) AS BIGINT) AS open_sessions
+FROM minutes LEFT JOIN opened o USING (minute) LEFT JOIN closed c USING (minute)"""
+
+# Exact counts; the sketches equal them as long as a category has fewer than 4096 visitors.
+RETURNING_VISITORS_SQL = "WITH " + _NORM + """,
+visitors AS (
+  SELECT click_category_id AS category_id, user_id, bool_or(action_time < '2026-11-16') AS early, bool_or(action_time >= '2026-11-16') AS late
+  FROM norm WHERE user_id IS NOT NULL AND click_category_id IS NOT NULL GROUP BY ALL
+)
+SELECT category_id, count(*) FILTER (WHERE early) AS early_visitors, count(*) FILTER (WHERE late) AS late_visitors,
+       count(*) FILTER (WHERE early AND late) AS returning_visitors
+FROM visitors GROUP BY category_id"""
+
 
 def report_sql() -> dict[str, str]:
     """Every report's reference SQL, by report name."""
