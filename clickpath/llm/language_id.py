@@ -9,7 +9,7 @@ the language that would code it in the fewest bits.
 
 from __future__ import annotations
 
-import re
+import regex as re
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,7 @@ ORDER = 3
 ALPHABET = 64  # the most frequent bytes of the training text; the rest share symbol 0
 SAMPLE_ROWS = 400  # training texts per language, at most
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"\p{L}")
 
 
 @dataclass

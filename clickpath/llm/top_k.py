@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_BLOCK = 1024  # rows, about
-CANDIDATE_BLOCK = 16384
+QUERY_BLOCK = 16384  # rows, about
+CANDIDATE_BLOCK = 8192
 _AT_ONCE = 64  # queries whose scores are held at a time
 
 

@@ -170,11 +170,11 @@ def test_model_probabilities_sum_to_one(spark):
 def test_languages_on_held_out_texts(spark):
     endings = {"aa": "schen", "bb": "eaux", "cc": "ción"}
     rows = [(i, " ".join(w + ending for w in prose(i, 30).split()), lang) for i, (lang, ending) in enumerate(list(endings.items()) * 40)]
-    frame = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 %", "aa"), (902, "", None)], "doc_id long, text string, lang string")
+    frame = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 %", "aa"), (902, "", None), (903, "½ ² ①", "aa")], "doc_id long, text string, lang string")
     model = language_id.fit_languages(frame.filter("doc_id < 60"))
     found = {r.doc_id: r for r in language_id.languages(frame, model).collect()}
     assert all(found[i].lang_pred == lang for i, _, lang in rows)
-    assert [found[i].lang_pred for i in (900, 901, 902)] == ["und"] * 3
+    assert [found[i].lang_pred for i in (900, 901, 902, 903)] == ["und"] * 4
     assert {r.lang_pred for r in language_id.languages(frame, language_id.fit({})).collect()} == {"und"}
 
 
