@@ -54,7 +54,7 @@ def request_actions(raw_actions: DataFrame, params: TaskParams, observation: Obs
 class SessionDays:
     """The log summed up per session and log date, for answering many requests.
 
-    A request of any date range adds up the days it needs, so only its details read the log.
+    A request of any date range adds up the days it needs.
     """
 
     profiles: DataFrame
@@ -179,47 +179,100 @@ class SessionAnalysis:
         best = categories.top_sessions_per_category(leading, self.settings.top_k)
         return self._replace(sinks.top10_category_session_rows(best), sinks.TOP10_CATEGORY_SESSION)
 
+    def chosen(self, extract: DataFrame, leaders: DataFrame) -> DataFrame:
+        """The sampled and the leading sessions, whose actions the details list."""
+        return extract.select("session_id").union(leaders.select("session_id")).distinct()
+
     def write_session_detail(self, extract: DataFrame | None = None, leaders: DataFrame | None = None) -> DataFrame:
         """Every in-range action of the sampled or leading sessions, each log row once."""
         extract = self.write_session_random_extract() if extract is None else extract
         leaders = self.write_top10_category_session() if leaders is None else leaders
-        chosen = extract.select("session_id").union(leaders.select("session_id")).distinct()
-        details = sessions.actions_of_chosen_sessions(self.actions, chosen)
-        return self._replace(sinks.session_detail_rows(details), sinks.SESSION_DETAIL)
+        return self.write_details(sessions.actions_of_chosen_sessions(self.actions, self.chosen(extract, leaders)))
+
+    def write_details(self, actions: DataFrame) -> DataFrame:
+        return self._replace(sinks.session_detail_rows(actions), sinks.SESSION_DETAIL)
+
+    def write_summaries(self) -> dict[str, DataFrame]:
+        """Write all result tables but the details; each task's rows as read back."""
+        top = self.write_top10_category()
+        return {
+            sinks.SESSION_AGGR_STAT: self.write_session_aggr_stat(),
+            sinks.SESSION_RANDOM_EXTRACT: self.write_session_random_extract(),
+            sinks.TOP10_CATEGORY: top,
+            sinks.TOP10_CATEGORY_SESSION: self.write_top10_category_session(top),
+        }
 
     def run(self) -> DataFrame:
         """Write all five result tables; one row per table with the task's row count."""
-        stat = self.write_session_aggr_stat()
-        extract = self.write_session_random_extract()
-        top = self.write_top10_category()
-        leaders = self.write_top10_category_session(top)
-        detail = self.write_session_detail(extract, leaders)
+        written = self.write_summaries()
+        written[sinks.SESSION_DETAIL] = self.write_session_detail(written[sinks.SESSION_RANDOM_EXTRACT], written[sinks.TOP10_CATEGORY_SESSION])
         if self.days is None:
             log.info("task %s: %s unusable action rows dropped", self.task_id, self.dropped_rows())
-        written = {
-            sinks.SESSION_AGGR_STAT: stat,
-            sinks.SESSION_RANDOM_EXTRACT: extract,
-            sinks.SESSION_DETAIL: detail,
-            sinks.TOP10_CATEGORY: top,
-            sinks.TOP10_CATEGORY_SESSION: leaders,
-        }
+        return self.row_counts(written)
+
+    def row_counts(self, written: dict[str, DataFrame]) -> DataFrame:
         counted = [
             rows.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(self.task_id).cast("bigint").alias("task_id"), F.lit(name).alias("table_name"), "row_count"
             )
             for name, rows in written.items()
         ]
-        result = counted[0]
-        for part in counted[1:]:
-            result = result.unionByName(part)
-        return result
+        return reduce(DataFrame.unionByName, counted)
 
 
 def run_session_analysis(spark: SparkSession, raw_actions: DataFrame, users: DataFrame, tasks: DataFrame,
-                         task_id: int, output_root: str, settings: SessionJobSettings = SessionJobSettings(),
-                         days: SessionDays | None = None) -> DataFrame:
+                         task_id: int, output_root: str, settings: SessionJobSettings = SessionJobSettings()) -> DataFrame:
     """Run one session-analysis request end to end; see :class:`SessionAnalysis`."""
-    return SessionAnalysis(spark, raw_actions, users, tasks, task_id, output_root, settings, days).run()
+    return SessionAnalysis(spark, raw_actions, users, tasks, task_id, output_root, settings).run()
+
+
+def _details_by_task(spark: SparkSession, raw_actions: DataFrame, chosen: list[tuple[TaskParams, DataFrame]]) -> DataFrame:
+    """The in-range actions of many requests' chosen sessions with their ``task_id``, from one pass over the log.
+
+    A request chooses at most a sample and a few leaders per category, so all choices are broadcast.
+    """
+    wanted = reduce(DataFrame.union, [
+        few.select("session_id", F.lit(int(request.task_id)).cast("bigint").alias("task_id"),
+                   F.lit(request.start_date).cast("date").alias("first_date"), F.lit(request.end_date).cast("date").alias("last_date"))
+        for request, few in chosen
+    ])
+    firsts, lasts = ([getattr(request, bound) for request, _ in chosen] for bound in ("start_date", "end_date"))
+    in_any = scan_actions_by_date(raw_actions, None if None in firsts else min(firsts), None if None in lasts else max(lasts))
+    actions = normalize.usable_actions(in_any)
+    in_own = F.expr("(first_date is null or date >= first_date) and (last_date is null or date <= last_date)")
+    found = actions.join(F.broadcast(wanted), "session_id").where(in_own).select(*actions.columns, "task_id")
+    folder = fresh_folder(spark, "details")
+    found.write.partitionBy("task_id").parquet(folder)
+    return spark.read.schema(found.schema).parquet(folder)
+
+
+def run_session_requests(spark: SparkSession, raw_actions: DataFrame, users: DataFrame, tasks: DataFrame, requests: list[TaskParams],
+                         output_root: str, settings: SessionJobSettings = SessionJobSettings(),
+                         max_concurrent: int = 4) -> dict[int, dict[str, int]]:
+    """Run many session requests; each task's row count per result table.
+
+    The log is read twice, however many requests there are: once to sum it up per session and
+    day, from which each request adds up its own range, and once for the details of them all.
+    Up to ``max_concurrent`` requests run at once.
+    """
+    if not requests:
+        return {}
+    days = SessionDays.build(spark, raw_actions)
+
+    def summarise(request: TaskParams) -> tuple[SessionAnalysis, dict[str, DataFrame]]:
+        analysis = SessionAnalysis(spark, raw_actions, users, tasks, request.task_id, output_root, settings, days)
+        return analysis, analysis.write_summaries()
+
+    done = run_concurrently(summarise, requests, max_concurrent)
+    chosen = [analysis.chosen(written[sinks.SESSION_RANDOM_EXTRACT], written[sinks.TOP10_CATEGORY_SESSION]) for analysis, written in done]
+    details = _details_by_task(spark, raw_actions, list(zip(requests, chosen, strict=True)))
+
+    def finish(part: tuple[SessionAnalysis, dict[str, DataFrame]]) -> dict[str, int]:
+        analysis, written = part
+        written[sinks.SESSION_DETAIL] = analysis.write_details(details.where(F.col("task_id") == analysis.task_id))
+        return {row["table_name"]: row["row_count"] for row in analysis.row_counts(written).collect()}
+
+    return dict(zip((request.task_id for request in requests), run_concurrently(finish, done, max_concurrent), strict=True))
 
 
 def page_flow_rates(actions: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -290,26 +343,19 @@ def run_concurrently(work, items, max_concurrent: int) -> list:
 def run_all_session_tasks(spark: SparkSession, raw_actions: DataFrame, users: DataFrame, tasks: DataFrame,
                           output_root: str, settings: SessionJobSettings = SessionJobSettings(),
                           max_concurrent: int = 4) -> DataFrame:
-    """Run every session request; invalid ones are reported as rejected, not run.
-
-    The log is summed up once per session and day, and each request adds up the days of its
-    own range; up to ``max_concurrent`` requests run at once.
-    """
+    """Run every session request, as :func:`run_session_requests` does; invalid ones are reported as rejected, not run."""
     requests = _requests(tasks, "session")
-    days = SessionDays.build(spark, raw_actions) if any(request.valid for request in requests) else None
     tables = [sinks.SESSION_AGGR_STAT, sinks.SESSION_RANDOM_EXTRACT, sinks.SESSION_DETAIL,
               sinks.TOP10_CATEGORY, sinks.TOP10_CATEGORY_SESSION]
-
-    def run_one(request: TaskParams) -> tuple:
-        task_id = request.task_id
+    for request in requests:
         if not request.valid:
-            log.warning("task %s rejected: unreadable parameters", task_id)
-            return (task_id, "rejected", None, None, None, None, None)
-        result = run_session_analysis(spark, raw_actions, users, tasks, task_id, output_root, settings, days)
-        counts = {r["table_name"]: r["row_count"] for r in result.collect()}
-        return (task_id, "done", *[counts[t] for t in tables])
-
-    rows = run_concurrently(run_one, requests, max_concurrent)
+            log.warning("task %s rejected: unreadable parameters", request.task_id)
+    valid = [request for request in requests if request.valid]
+    counts = run_session_requests(spark, raw_actions, users, tasks, valid, output_root, settings, max_concurrent)
+    rows = [
+        (request.task_id, "done", *(counts[request.task_id][t] for t in tables)) if request.valid else (request.task_id, "rejected", *[None] * 5)
+        for request in requests
+    ]
     return spark.createDataFrame(rows, ALL_SESSION_TASKS_SCHEMA)
 
 

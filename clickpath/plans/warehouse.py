@@ -64,7 +64,7 @@ def run_requests(spark: SparkSession, catalog: Catalog, output_root: str, max_co
     """Run every readable request of a known type; one row per request and result table it wrote.
 
     The others are logged as rejected and write nothing. Requests of one type share their
-    passes over the log; see :class:`clickpath.plans.jobs.SessionDays` and :func:`clickpath.plans.jobs.run_page_flows`.
+    passes over the log; see :func:`clickpath.plans.jobs.run_session_requests` and :func:`clickpath.plans.jobs.run_page_flows`.
     """
     actions, users, products = (spark.table(name) for name in (catalog.actions, catalog.users, catalog.products))
     tasks = spark.table(catalog.requests[0])
@@ -78,17 +78,14 @@ def run_requests(spark: SparkSession, catalog: Catalog, output_root: str, max_co
             accepted[request.task_type].append(request)
         else:
             log.warning("task %s rejected: unreadable parameters or unknown type %s", request.task_id, request.task_type)
-    days = jobs.SessionDays.build(spark, actions) if accepted["session"] else None
 
-    def run_one(request: TaskParams) -> list[tuple]:
-        task_id, kind = request.task_id, request.task_type
-        if kind == "session":
-            written = jobs.run_session_analysis(spark, actions, users, tasks, task_id, output_root, days=days).collect()
-            return [(task_id, kind, row["table_name"], row["row_count"]) for row in written]
-        rows = jobs.run_product_analysis(spark, actions, products, tasks, task_id, output_root)
-        return [(task_id, kind, sinks.CITY_TOP3_PRODUCT, rows.count())]
+    def run_product(request: TaskParams) -> list[tuple]:
+        rows = jobs.run_product_analysis(spark, actions, products, tasks, request.task_id, output_root)
+        return [(request.task_id, "product", sinks.CITY_TOP3_PRODUCT, rows.count())]
 
-    done = jobs.run_concurrently(run_one, accepted["session"] + accepted["product"], max_concurrent)
+    counts = jobs.run_session_requests(spark, actions, users, tasks, accepted["session"], output_root, max_concurrent=max_concurrent)
+    done = [[(task_id, "session", table, rows) for table, rows in tables.items()] for task_id, tables in counts.items()]
+    done += jobs.run_concurrently(run_product, accepted["product"], max_concurrent)
     flows = jobs.run_page_flows(spark, actions, accepted["page"], output_root, max_concurrent)
     done.append([(task_id, "page", sinks.PAGE_SPLIT_CONVERT_RATE, rows.count()) for task_id, rows in flows.items()])
     return spark.createDataFrame([row for rows in done for row in rows], RUN_SCHEMA)
