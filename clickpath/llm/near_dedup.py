@@ -220,20 +220,25 @@ def _rare_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     )
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members that a coming hub of their bucket can reach, of buckets that hold more than one component."""
-    ahead = members.filter("leads").groupBy("bucket").agg(F.min("turn.rank").alias("next"))
+def _unsettled(members: DataFrame, folder: str) -> DataFrame:
+    """The members that a coming hub of their bucket can reach, of buckets that hold more than one component.
+
+    What is known of each bucket is written before the members are joined with it. Its grouping then
+    has no part in the join, so Spark can split a large bucket among tasks.
+    """
+    ahead = _written(members.filter("leads").groupBy("bucket").agg(F.min("turn.rank").alias("next")), folder)
     members = members.join(ahead, "bucket").filter("leads or reach >= next").drop("next")
     mixed = members.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.max("leads").alias("leads"))
-    mixed = mixed.filter("leads and least < most")
-    return members.join(mixed.select("bucket"), "bucket")
+    mixed = _written(mixed.filter("leads and least < most").select("bucket"), folder)
+    return members.join(mixed, "bucket")
 
 
-def _compared(members: DataFrame, sets: DataFrame, hubs: int, percent: int) -> tuple[DataFrame, DataFrame]:
+def _compared(members: DataFrame, sets: DataFrame, hubs: int, percent: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """The links between each bucket's next ``hubs`` leading members and those after them, and the members still to compare."""
     order = Window.partitionBy("bucket").orderBy("turn")
     hub = members.filter("leads").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= hubs)
     hub = hub.select("bucket", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_component"), F.col("turn").alias("a_turn"), F.col("reach").alias("a_reach"))
+    hub = _written(hub, folder)
     fits = (F.col("turn") > F.col("a_turn")) & (F.col("component") != F.col("a_component")) & (F.col("n") <= F.col("a_reach")) & (F.col("a_n") <= F.col("reach"))
     links = (
         members.join(hub, "bucket").filter(fits).select("a", F.col("node").alias("b")).distinct()
@@ -241,7 +246,7 @@ def _compared(members: DataFrame, sets: DataFrame, hubs: int, percent: int) -> t
         .join(sets.select(F.col("node").alias("a"), F.col("elements").alias("a_elements")), "a")
         .select("a", "b", "a_elements", "b_elements").mapInArrow(partial(_confirmed, percent=percent), "a long, b long")
     )
-    last = hub.groupBy("bucket").agg(F.max("a_turn").alias("last"))
+    last = _written(hub.groupBy("bucket").agg(F.max("a_turn").alias("last")), folder)
     return links, members.join(last, "bucket").filter("turn > last").drop("last")
 
 
@@ -257,17 +262,17 @@ def _components(documents: DataFrame, classes: DataFrame, words: int, percent: i
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
     packed = within(documents, wanted).mapInArrow(partial(_packed_sets, words=words), "node long, elements binary")
     sets = _written(packed.dropDuplicates(["node"]), folder)
-    links, rest = _compared(members, sets, 1, percent)
+    links, rest = _compared(members, sets, 1, percent, folder)
     labels = connected_components(links, folder)
     first = True
     while True:
         known = rest.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        members = _unsettled(_written(known, folder))
-        members = _written(_unsettled(_rare_buckets(members, sets, percent)) if first else members, folder)
+        members = _unsettled(_written(known, folder), folder)
+        members = _written(_unsettled(_written(_rare_buckets(members, sets, percent), folder), folder) if first else members, folder)
         if members.isEmpty():
             return labels
         first = False
-        links, rest = _compared(members, sets, HUBS, percent)
+        links, rest = _compared(members, sets, HUBS, percent, folder)
         links = links.union(labels.select(F.col("component").alias("a"), F.col("node").alias("b")).filter("a < b"))
         labels = connected_components(links, folder)
 
