@@ -72,7 +72,9 @@ def test_payments_go_to_the_last_search(spark):
     assert found == {("", 4): 2, ("milk", 4): 2, ("sushi", 5): 3}
 
 
-def test_recommendations_leave_out_what_was_bought(spark):
+@pytest.mark.parametrize("at_once", [4_000_000, 3])
+def test_recommendations_leave_out_what_was_bought(spark, monkeypatch, at_once):
+    monkeypatch.setattr(journeys, "SIMILAR_AT_ONCE", at_once)
     paid = lambda user, products: {"session_id": "s", "user_id": user, "action_time": "2026-11-05 10:00:00", "pay_product_ids": products}
     log = typed(spark, [paid(1, "1,2,2"), paid(1, "1"), paid(2, "1,2,3"), paid(3, "3,4"), paid(4, "9"), paid(None, "1,9")])
     found = [tuple(row) for row in journeys.product_recommendations(log, top=1).orderBy("user_id").collect()]
