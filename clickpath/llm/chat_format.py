@@ -84,7 +84,7 @@ class _Pack:
             self.segments.append({
                 "start": self.size, "end": self.size + len(turn), "position": parent["position"] + parent["end"] - parent["start"] if parent else 0,
                 "attends": attends, "loss": {"start": begin, "end": self.size + len(turn) - len(END)} if learnt else None,
-            })
+            })
             self.path.append((turn, len(self.segments) - 1))
             self.text.append(turn)
             self.size += len(turn)
@@ -156,5 +156,5 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     digests = read_packs(packs).select(
         "key", F.size("turns").cast("long").alias("n_turns"), F.sha2(plain, 256).alias("turns_sha256"), F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"),
-    )
+    )
     return keys.join(digests, "key").drop("key")

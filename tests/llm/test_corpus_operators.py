@@ -235,7 +235,7 @@ def test_urls_by_rule_and_reputation(spark):
     assert [found[i] for i in range(7)] == [
         ("a.example.net", "/en/1", "example.net/en/", "allow"), ("b.net", "/", "net/", "block"), ("", "", None, "allow"), ("", "", None, "allow"),
         ("bad.org", "/x", None, "block"), ("good.org", "", None, "allow"), ("xnet", "/", None, "allow"),
-    ]
+    ]
     assert url_filter.judge_urls(frame, outcomes.limit(0), []).filter("verdict = 'block'").isEmpty()
 
 
