@@ -16,7 +16,7 @@ TOP_PRODUCT_COLUMNS = ["city_id", "rank", "product_id", "product_name", "product
 def product_status(extend_info) -> F.Column:
     """``product_status`` of the JSON text as an integer; null when absent or unreadable."""
     text = F.get_json_object(extend_info, "$.product_status")
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
 def product_attributes(products: DataFrame) -> DataFrame:

@@ -76,6 +76,6 @@ def test_funnel_stages_follow_each_other(spark):
         act("b", 5, click_category_id=0), act("b", 4, order_category_ids="0"), act("b", 9, pay_category_ids="0"),
         act("c", 1, click_category_id=0), act("c", 2, pay_category_ids="0"), act("c", 3, order_category_ids="0"),
         act("d", 1, click_category_id=2),
-    ]
+    ]
     found = {r.category_id: (r.clicked_sessions, r.ordered_sessions, r.paid_sessions) for r in journeys.category_purchase_funnel(typed(spark, rows)).collect()}
     assert found == {0: (3, 2, 1), 2: (1, 0, 0)}
