@@ -56,9 +56,6 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-_made: set[str] = set()
-
-
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new folder name for an intermediate table below the shared folder, created on first write.
 
@@ -68,17 +65,9 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     files, path = _file_system(spark, own)
     files.mkdirs(path)
     files.deleteOnExit(path)
-    _made.add(f"{own}/table")
     return f"{own}/table"
 
 
-def discard(spark: SparkSession, folder: str) -> None:
-    """Remove an intermediate table that :func:`fresh_folder` named in this run and nothing reads any more."""
-    _made.remove(folder)
-    files, path = _file_system(spark, folder)
-    files.delete(path, True)
-
-
 def _file_system(spark: SparkSession, folder: str):
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path

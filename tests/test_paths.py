@@ -1,6 +1,9 @@
 """Walks, frequent paths, attributed payments and recommendations on hand-written rows; hot sessions; intermediate tables."""
 
-import os
+import subprocess
+import sys
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +11,6 @@ from pyspark.sql import functions as F
 from clickpath.operators import categories, journeys, normalize, paths, sessions
 from clickpath.plans import warehouse
 from clickpath.plans.tasks import decode_task_params
-from clickpath.session import discard, fresh_folder
 from tests.builders import raw_actions, session_rows, tasks, users
 
 
@@ -122,12 +124,19 @@ def test_a_log_loaded_into_another_folder_is_not_taken_for_the_old_one(spark, tm
         spark.sql(f"DROP TABLE {name}")
 
 
-def test_only_own_intermediate_tables_are_discarded(spark, tmp_path):
-    folder = fresh_folder(spark, "made-up")
-    spark.range(3).write.parquet(folder)
-    local = folder.removeprefix("file:")
-    assert os.path.isdir(local)
-    discard(spark, folder)
-    assert not os.path.exists(local)
-    with pytest.raises(KeyError):
-        discard(spark, str(tmp_path))
+def test_intermediate_tables_go_when_the_session_ends(tmp_path):
+    """In a process of its own, as they stay for as long as its JVM runs."""
+    (tmp_path / "kept").write_text("not the library's own")
+    code = (
+        "import sys; from clickpath.session import build_session, fresh_folder\n"
+        "spark = build_session('local[1]', extra={'spark.checkpoint.dir': sys.argv[1]})\n"
+        "folder = fresh_folder(spark, 'made-up'); spark.range(3).write.parquet(folder)\n"
+        "print(spark.read.parquet(folder).count())"
+    )
+    run = subprocess.run([sys.executable, "-c", code, f"file://{tmp_path}"], capture_output=True, text=True, cwd=Path(__file__).parents[1], timeout=120)
+    assert run.stdout.strip() == "3", run.stderr
+    for _ in range(100):  # the JVM ends a little later than the process that started it
+        if not list(tmp_path.glob("made-up-*")):
+            break
+        time.sleep(0.2)
+    assert not list(tmp_path.glob("made-up-*")) and (tmp_path / "kept").exists()
