@@ -275,12 +275,6 @@ def run_session_requests(spark: SparkSession, raw_actions: DataFrame, users: Dat
     return dict(zip((request.task_id for request in requests), run_concurrently(finish, done, max_concurrent), strict=True))
 
 
-def page_flow_rates(actions: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One-step conversion rates of every pair of pages in ``pairs``."""
-    matches = pages.page_flow_matches(pages.page_transitions(actions), pairs)
-    return pages.page_conversion_rates(pages.page_split_counts(matches, pairs), pages.page_action_counts(actions))
-
-
 def run_page_flow(spark: SparkSession, raw_actions: DataFrame, tasks: DataFrame, task_id: int,
                   output_root: str) -> DataFrame:
     """Run one page-flow request: match its flow's pairs in its date range, all users,
@@ -290,7 +284,7 @@ def run_page_flow(spark: SparkSession, raw_actions: DataFrame, tasks: DataFrame,
     if len(params.target_page_flow or ()) < 2:
         rates = spark.createDataFrame([], pages.RATE_SCHEMA)
     else:
-        rates = page_flow_rates(actions, pages.flow_pairs(spark, params.target_page_flow))
+        rates = pages.page_flow_rates(actions, pages.flow_pairs(spark, params.target_page_flow))
     tagged = rates.withColumn("task_id", F.lit(int(params.task_id)).cast("bigint"))
     return sinks.replace_task_rows(spark, tagged, output_root, sinks.PAGE_SPLIT_CONVERT_RATE, params.task_id)
 
@@ -310,7 +304,7 @@ def run_page_flows(spark: SparkSession, raw_actions: DataFrame, requests: list[T
     def run_range(same: list[TaskParams]) -> dict[int, DataFrame]:
         flows = [pages.flow_pairs(spark, request.target_page_flow) for request in same]
         pairs = reduce(DataFrame.union, flows).dropDuplicates(["from_page", "to_page"])
-        rates = page_flow_rates(request_actions(raw_actions, same[0]), pairs).drop("step", "split").checkpoint(eager=True)
+        rates = pages.page_flow_rates(request_actions(raw_actions, same[0]), pairs).drop("step", "split").checkpoint(eager=True)
         written = {}
         for request, flow in zip(same, flows, strict=True):
             rows = flow.join(rates, ["from_page", "to_page"]).select(

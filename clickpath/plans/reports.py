@@ -305,8 +305,7 @@ def page_action_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_conversion_rates(spark: SparkSession, root: str) -> DataFrame:
-    counts = pages.page_action_counts(actions_between(spark, root, MONTH))
-    return pages.page_conversion_rates(_checkout_split_counts(spark, root), counts)
+    return pages.page_flow_rates(actions_between(spark, root, MONTH), pages.flow_pairs(spark, CHECKOUT_FLOW))
 
 
 # --- jobs, sinks and connectors -------------------------------------------------------

@@ -10,7 +10,7 @@ page pairs are re-paired only on the session-days a batch touches.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,6 +40,46 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={int(batch_id)}"
 
 
+# --- changelogs -----------------------------------------------------------------------
+
+MERGE_EVERY = 50  # micro-batches
+
+
+def _last_merge(spark: SparkSession, root: str, before: int | None) -> int | None:
+    """The newest batch up to which a changelog is merged, of those earlier than ``before``."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/_merged/to=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    merged = [int(mark.getPath().getParent().getName().removeprefix("to=")) for mark in found]
+    return max((number for number in merged if before is None or number < before), default=None)
+
+
+def _changes(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """A changelog's rows of the batches earlier than ``before`` (all by default).
+
+    Batches that were merged are read in their merged form, the others from their own folders.
+    """
+    root = root.rstrip("/")
+    log, merged = _read_state(spark, root, schema), _last_merge(spark, root, before)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    if merged is None:
+        return log
+    return log.where(F.col("batch_id") > merged).unionByName(_read_state(spark, f"{root}/_merged/to={merged}", schema))
+
+
+def _merge(spark: SparkSession, root: str, schema: str, batch_id: int, every: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """After each ``every`` batches, write what ``merge`` makes of the changelog so far beside it.
+
+    Readers then need one merged table and at most ``every`` batches. Folders of merged batches stay
+    for the owner of the changelog to delete. A replayed batch merges the same rows again.
+    """
+    if (batch_id + 1) % every == 0:
+        root = root.rstrip("/")
+        earlier = _changes(spark, root, schema, batch_id)
+        whole = earlier.unionByName(_read_state(spark, root, schema).where(F.col("batch_id") == batch_id))
+        merge(whole).write.mode("overwrite").parquet(f"{root}/_merged/to={batch_id}")
+
+
 # --- ingest ---------------------------------------------------------------------------
 
 
@@ -109,10 +149,24 @@ def read_category_counts(spark: SparkSession, result_path: str) -> DataFrame:
 # --- running session summaries --------------------------------------------------------
 
 
-def start_session_summaries(raw_stream: DataFrame, changelog_path: str, checkpoint: str,
-                            available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+SUMMARY_LOG_SCHEMA = (
+    "session_id string, user_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, step_length bigint, batch_id bigint"
+)
+
+
+def _latest_summaries(log: DataFrame) -> DataFrame:
+    """Each session's newest row of the changelog."""
+    newest = log.groupBy("session_id").agg(
+        F.max_by(F.struct("user_id", "start_time", "end_time", "step_length", "batch_id"), "batch_id").alias("s")
+    )
+    return newest.select("session_id", "s.*")
+
+
+def start_session_summaries(raw_stream: DataFrame, changelog_path: str, checkpoint: str, available_now: bool = False,
+                            processing_time: str | None = None, merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Session summaries kept as streaming state; each micro-batch appends the new
-    values of the sessions it changed to a changelog keyed by batch id.
+    values of the sessions it changed to a changelog keyed by batch id. After each
+    ``merge_every`` batches the changelog is merged to one row per session.
 
     The state holds every session, so it lies in RocksDB on the executors' disks, not in memory.
     """
@@ -126,6 +180,7 @@ def start_session_summaries(raw_stream: DataFrame, changelog_path: str, checkpoi
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(changelog_path, batch_id))
+        _merge(batch.sparkSession, changelog_path, SUMMARY_LOG_SCHEMA, int(batch_id), merge_every, _latest_summaries)
 
     spark = raw_stream.sparkSession
     before = spark.conf.get(STATE_STORE)
@@ -138,17 +193,8 @@ def start_session_summaries(raw_stream: DataFrame, changelog_path: str, checkpoi
 
 def read_session_summaries(spark: SparkSession, changelog_path: str) -> DataFrame:
     """The current summary of every session: its latest changelog entry."""
-    log = spark.read.parquet(changelog_path)
-    latest = log.groupBy("session_id").agg(
-        F.max_by(F.struct("user_id", "start_time", "end_time", "step_length"), "batch_id").alias("s")
-    )
-    return latest.select(
-        "session_id",
-        "s.user_id",
-        "s.start_time",
-        "s.end_time",
-        F.timestamp_diff("SECOND", F.col("s.start_time"), F.col("s.end_time")).alias("visit_length"),
-        "s.step_length",
+    return _latest_summaries(_changes(spark, changelog_path, SUMMARY_LOG_SCHEMA)).withColumn(
+        "visit_length", F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time"))
     ).select(*SUMMARY_COLUMNS)
 
 
@@ -176,6 +222,11 @@ def _pair_counts(visits: DataFrame, pairs: DataFrame) -> DataFrame:
     return matches.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _session_days(days: DataFrame) -> DataFrame:
+    """One row per session and day, whatever number of batches it came in."""
+    return days.groupBy("session_id", "day").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("batch_id").alias("batch_id"))
+
+
 def page_split_deltas(batch: DataFrame, prior_visits: DataFrame, prior_days: DataFrame, pairs: DataFrame) -> DataFrame:
     """How one batch of visits changes the match count of each pair.
 
@@ -220,14 +271,16 @@ def page_split_deltas(batch: DataFrame, prior_visits: DataFrame, prior_days: Dat
     return change.groupBy("from_page", "to_page").agg(F.sum("n").alias("delta")).where(F.col("delta") != 0)
 
 
-def start_page_split_counts(raw_stream: DataFrame, flow: Sequence[int], state_path: str, checkpoint: str,
-                            available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+def start_page_split_counts(raw_stream: DataFrame, flow: Sequence[int], state_path: str, checkpoint: str, available_now: bool = False,
+                            processing_time: str | None = None, merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Running match counts of the flow's pairs, with sessions paired in time order.
 
     Each micro-batch stores its visits by day of action time, records each touched
     session-day's first and last visit, and appends the batch's change to every pair's
     count (see :func:`page_split_deltas`), so a late row between two earlier actions
     replaces their pair with two, while a long session costs only the days it touches.
+    After each ``merge_every`` batches the first and last visits are merged to one row
+    per session and day.
     """
     visits = normalize.normalize_actions(raw_stream).where(F.col("page_id").isNotNull()).select(
         "session_id", "action_time", "page_id"
@@ -255,7 +308,7 @@ def start_page_split_counts(raw_stream: DataFrame, flow: Sequence[int], state_pa
         prior_visits = _read_state(spark, f"{state}/visits", VISIT_STATE_SCHEMA).where(
             before & F.col("day").isin(days)
         )
-        prior_days = _read_state(spark, f"{state}/days", DAY_STATE_SCHEMA).where(before)
+        prior_days = _changes(spark, f"{state}/days", DAY_STATE_SCHEMA, int(batch_id))
         deltas = page_split_deltas(batch, prior_visits, prior_days, pages.flow_pairs(spark, flow))
         deltas.write.mode("overwrite").parquet(_batch_path(f"{state}/deltas", batch_id))
         day_summary = batch.groupBy("session_id", "day").agg(
@@ -263,6 +316,7 @@ def start_page_split_counts(raw_stream: DataFrame, flow: Sequence[int], state_pa
             F.max(F.struct("action_time", "page_id")).alias("last"),
         )
         day_summary.write.mode("overwrite").parquet(_batch_path(f"{state}/days", batch_id))
+        _merge(spark, f"{state}/days", DAY_STATE_SCHEMA, int(batch_id), merge_every, _session_days)
         batch.unpersist()
 
     return _start(visits, "append", write, checkpoint, available_now, processing_time)

@@ -3,6 +3,8 @@ between steps, and the final tables equal the batch operators over all rows."""
 
 import tempfile
 
+import pytest
+
 from clickpath.operators import categories, normalize, pages, sessions
 from clickpath.streaming import jobs as streaming
 from clickpath.streaming.source import read_action_stream
@@ -151,3 +153,32 @@ def test_unpaid_orders_are_warned_of_withdrawn_and_survive_a_replay(spark, tmp_p
         (tmp_path / "checkpoint" / "commits" / name).unlink(missing_ok=True)
     assert run() == replayed
     assert arrive(("05 00:29:00", "c", None, "5")) == [("b", 1, 10)]  # paid for after midnight
+
+
+@pytest.mark.parametrize("merge_every", [1, 2])
+def test_merged_changelogs_give_the_same_results_and_survive_a_replay(spark, tmp_path, merge_every):
+    """Both streams with a changelog, a batch at a time; the last batch runs twice."""
+    landing, log, state = (str(tmp_path / name) for name in ("landing", "log", "state"))
+    rows = [row for step in STEPS for row in step]
+
+    def run():
+        for name, start in (
+            ("a", lambda stream, checkpoint: streaming.start_session_summaries(stream, log, checkpoint, available_now=True, merge_every=merge_every)),
+            ("b", lambda stream, checkpoint: streaming.start_page_split_counts(stream, FLOW, state, checkpoint, available_now=True, merge_every=merge_every)),
+        ):
+            streaming.run_to_end(start(read_action_stream(spark, f"{landing}/part*", max_files_per_trigger=1), str(tmp_path / name)))
+        return spark_rows(streaming.read_session_summaries(spark, log)), spark_rows(streaming.read_page_split_counts(spark, FLOW, state))
+
+    for i, step in enumerate(STEPS):
+        raw_actions(spark, step).coalesce(1).write.parquet(f"{landing}/part{i}")
+    actions, pairs = normalize.normalize_actions(raw_actions(spark, rows)), pages.flow_pairs(spark, FLOW)
+    matches = pages.page_flow_matches(pages.page_transitions(actions), pairs)
+    want = spark_rows(sessions.session_summary(actions)), spark_rows(pages.page_split_counts(matches, pairs))
+    assert run() == want
+    assert len(list((tmp_path / "log" / "_merged").glob("to=*"))) >= len(STEPS) // merge_every
+    for name in "ab":
+        commits = tmp_path / name / "commits"
+        last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+        for file in (str(last), f".{last}.crc"):
+            (commits / file).unlink(missing_ok=True)
+    assert run() == want
