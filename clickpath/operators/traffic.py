@@ -66,3 +66,19 @@ def returning_visitors(sketches: DataFrame, split) -> DataFrame:
     halves = sketches.groupBy("category_id").agg(*(F.theta_union_agg(F.when(part, F.col("visitors"))).alias(name) for name, part in (("early", early), ("late", ~early))))
     size = F.theta_sketch_estimate
     return halves.select("category_id", size("early").alias("early_visitors"), size("late").alias("late_visitors"), size(F.theta_intersection("early", "late")).alias("returning_visitors"))
+
+
+def visit_length_sketches(profiles: DataFrame) -> DataFrame:
+    """One sketch of the sessions' lengths in seconds per day of their start; any range of days merges these few rows."""
+    length = F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time"))
+    return profiles.groupBy(F.to_date("start_time").alias("day")).agg(F.kll_sketch_agg_bigint(length, 1000).alias("lengths"))
+
+
+def visit_length_percentiles(sketches: DataFrame, period: str = "week") -> DataFrame:
+    """Per calendar ``period`` (day, week, month): its sessions, and the lengths that half, nine tenths and 99 of 100 don't exceed.
+
+    The lengths are those of sessions whose rank is off by less than one in a hundred.
+    """
+    periods = sketches.groupBy(F.to_date(F.date_trunc(period, "day")).alias("first_day")).agg(F.kll_merge_agg_bigint("lengths", 1000).alias("lengths"))
+    at = lambda rank: F.kll_sketch_get_quantile_bigint("lengths", F.lit(rank))
+    return periods.select("first_day", F.kll_sketch_get_n_bigint("lengths").alias("session_count"), at(0.5).alias("median"), at(0.9).alias("p90"), at(0.99).alias("p99"))

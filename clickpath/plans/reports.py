@@ -538,6 +538,11 @@ def frequent_page_paths(spark: SparkSession, root: str) -> DataFrame:
     return paths.frequent_page_paths(normalize.normalize_actions(tables.read_raw_actions(spark, root)))
 
 
+def page_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How much each page matters to the ways that visitors take through the site, over the whole log."""
+    return pages.page_importance(pages.page_transitions(normalize.normalize_actions(tables.read_raw_actions(spark, root))))
+
+
 # --- traffic --------------------------------------------------------------------------
 
 
@@ -555,3 +560,9 @@ def returning_visitors(spark: SparkSession, root: str) -> DataFrame:
     """For each category, about how many users clicked it in either half of the month and in both."""
     sketches = traffic.visitor_sketches(normalize.normalize_actions(tables.read_raw_actions(spark, root)))
     return traffic.returning_visitors(sketches, MID_MONTH)
+
+
+def visit_length_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """How long the sessions of each week last, from mergeable daily sketches of the whole log."""
+    profiles = sessions.session_profiles(normalize.normalize_actions(tables.read_raw_actions(spark, root)))
+    return traffic.visit_length_percentiles(traffic.visit_length_sketches(profiles))
