@@ -22,6 +22,7 @@ from clickpath.llm import texts
 ORDER = 3
 ALPHABET = 64  # the most frequent bytes of the training text; the rest share symbol 0
 SAMPLE_ROWS = 400  # training texts per language, at most
+PARTS = 16  # parts of a language that are ranked by themselves first
 
 _LETTER = re.compile(r"\p{L}")
 
@@ -87,8 +88,12 @@ def fit_languages(documents: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageMode
     Rows with a null lang, text or doc_id are left out. Only the drawn ids are broadcast.
     """
     usable = documents.filter("lang is not null and text is not null and doc_id is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = usable.select("lang", "doc_id").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= rows).select("doc_id").distinct()
+    # The first rows of each part of a language hold those of the whole, so that no task ranks what all scans found.
+    drawn = usable.select("lang", "doc_id", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PARTS)).alias("part"))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        drawn = drawn.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= rows).drop("place")
+    drawn = drawn.select("doc_id").distinct()
     samples: dict[str, list[str]] = {}
     for row in usable.select("doc_id", "lang", "text").join(F.broadcast(drawn), "doc_id").toLocalIterator():
         samples.setdefault(row.lang, []).append(row.text)
