@@ -174,6 +174,7 @@ def test_page_flow_pairs_match_independently(spark):
     pairs = pages.flow_pairs(spark, [1, 2, 3, 4])
     splits = pages.page_split_counts(pages.page_flow_matches(pages.page_transitions(actions), pairs), pairs)
     rates = pages.page_conversion_rates(splits, pages.page_action_counts(actions))
+    assert sorted(pages.page_flow_rates(actions, pairs).collect()) == sorted(rates.collect())
     got = {r["split"]: (r["match_count"], r["from_page_actions"], r["convert_rate"]) for r in rates.collect()}
     assert got == {"1_2": (2, 2, 1.0), "2_3": (2, 4, 0.5), "3_4": (0, 2, 0.0)}
 
