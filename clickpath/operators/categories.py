@@ -87,7 +87,7 @@ def category_totals(mentions: DataFrame) -> DataFrame:
 
 
 def mentions_of_days(days: DataFrame) -> DataFrame:
-    """:func:`session_category_mentions` from mentions per session and log date."""
+    """:func:`session_category_mentions` from mentions that are counted by log date too."""
     return _summed(days, "session_id", "category_id")
 
 

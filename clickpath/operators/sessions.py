@@ -64,26 +64,49 @@ def _with_visit_length(grouped: DataFrame) -> DataFrame:
     ).select(*PROFILE_COLUMNS)
 
 
-def session_day_profiles(actions: DataFrame) -> DataFrame:
-    """One row per session and log date, from which :func:`profiles_of_days` makes the
-    profiles of any date range without reading the log again."""
-    return _summarised(actions, "session_id", "date")
+def sessions_by_day(actions: DataFrame, mentions: DataFrame, users: DataFrame) -> DataFrame:
+    """One row per session with all it did, by log date, from which the sessions of any date range
+    follow without another shuffle.
 
+    ``days`` holds a summary of each date with the attributes of its user, and ``mentions`` the
+    counts of each date and category (``mentions`` is given by session, date and category). So a
+    crawler session's row is bounded by the calendar and the categories, not by its actions.
+    """
+    attributes = users.groupBy("user_id").agg(F.collect_list(F.struct(*USER_COLUMNS)).alias("users"))
+    daily = _summarised(actions, "session_id", "date").join(attributes, "user_id", "left")
+    day = F.struct("date", "user_id", "users", "start_time", "end_time", "step_length", "search_keywords")
+    mention = F.struct("date", "category_id", "click_count", "order_count", "pay_count")
+    parts = daily.select("session_id", day.alias("day")).unionByName(mentions.select("session_id", mention.alias("mention")), allowMissingColumns=True)
+    return parts.groupBy("session_id").agg(F.collect_list("day").alias("days"), F.collect_list("mention").alias("mentions"))
 
-def profiles_of_days(days: DataFrame) -> DataFrame:
-    """:func:`session_profiles` from the sessions' daily rows."""
 
-    def merged(column: str) -> Column:
-        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(column)))).alias(column)
+def sessions_of_range(by_day: DataFrame, start=None, end=None) -> DataFrame:
+    """:func:`sessions_with_users` for a date range, from :func:`sessions_by_day`, and the sessions'
+    ``mentions`` in that range."""
+    start, end = as_date(start), as_date(end)
 
-    return _with_visit_length(days.groupBy("session_id").agg(
-        F.min("user_id").alias("user_id"),
-        F.min("start_time").alias("start_time"),
-        F.max("end_time").alias("end_time"),
-        F.sum("step_length").alias("step_length"),
-        merged("search_keywords"),
-        merged("click_category_ids"),
-    ))
+    def within(entry: Column) -> Column:
+        after = F.lit(True) if start is None else entry["date"] >= F.lit(start)
+        return after if end is None else after & (entry["date"] <= F.lit(end))
+
+    def each(column: str, field: str) -> Column:
+        return F.transform(column, lambda entry: entry[field])
+
+    named = F.filter("days", lambda day: day["user_id"].isNotNull())
+    clicked = F.filter("mentions", lambda mention: mention["click_count"] > 0)
+    found = by_day.select("session_id", F.filter("days", within).alias("days"), F.filter("mentions", within).alias("mentions")).where(F.size("days") > 0)
+    found = found.withColumn("user", F.array_min(F.transform(named, lambda day: F.struct(day["user_id"].alias("user_id"), day["users"].alias("users")))))
+    return found.select(
+        "session_id",
+        "user.user_id",
+        F.array_min(each("days", "start_time")).alias("start_time"),
+        F.array_max(each("days", "end_time")).alias("end_time"),
+        F.aggregate("days", F.lit(0).cast("bigint"), lambda steps, day: steps + day["step_length"]).alias("step_length"),
+        F.array_sort(F.array_distinct(F.flatten(each("days", "search_keywords")))).alias("search_keywords"),
+        F.array_sort(F.array_distinct(F.transform(clicked, lambda mention: mention["category_id"]))).alias("click_category_ids"),
+        "mentions",
+        F.inline("user.users"),
+    ).withColumn("visit_length", F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time"))).select(*SESSION_USER_COLUMNS, "mentions")
 
 
 def session_summary(actions: DataFrame) -> DataFrame:

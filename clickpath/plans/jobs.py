@@ -50,43 +50,29 @@ def request_actions(raw_actions: DataFrame, params: TaskParams, observation: Obs
     return normalize.usable_actions(in_range, observation)
 
 
-@dataclass(frozen=True)
-class SessionDays:
-    """The log summed up per session and log date, for answering many requests.
+def summarise_log(spark: SparkSession, raw_actions: DataFrame, users: DataFrame) -> DataFrame:
+    """The whole log as one row per session, for answering many requests; written to the shared folder.
 
-    A request of any date range adds up the days it needs.
+    A request of any date range takes the days it needs from each row, so no request shuffles sessions.
     """
-
-    profiles: DataFrame
-    mentions: DataFrame
-
-    @classmethod
-    def build(cls, spark: SparkSession, raw_actions: DataFrame) -> SessionDays:
-        """Sum up the whole log and write both tables to the shared folder."""
-        folder = fresh_folder(spark, "session-days")
-        actions = normalize.usable_actions(raw_actions)
-
-        def written(frame: DataFrame, name: str) -> DataFrame:
-            frame.write.parquet(f"{folder}/{name}")
-            return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
-
-        return cls(
-            written(sessions.session_day_profiles(actions), "profiles"),
-            written(categories.session_category_mentions(actions, ["session_id", "date"]), "mentions"),
-        )
+    folder, actions = fresh_folder(spark, "sessions"), normalize.usable_actions(raw_actions)
+    mentions = categories.session_category_mentions(actions, ["session_id", "date"])
+    by_day = sessions.sessions_by_day(actions, mentions, users)
+    by_day.write.parquet(folder)
+    return spark.read.schema(by_day.schema).parquet(folder)
 
 
 class SessionAnalysis:
     """One session-analysis request over an action log and a user table.
 
     Each ``write_*`` method writes one result table for the request and returns that
-    task's rows as read back. With ``days``, cohort and categories come from them instead
-    of the log.
+    task's rows as read back. With ``by_day`` (see :func:`summarise_log`), cohort and categories
+    come from it instead of the log.
     """
 
     def __init__(self, spark: SparkSession, raw_actions: DataFrame, users: DataFrame, tasks: DataFrame,
                  task_id: int, output_root: str, settings: SessionJobSettings = SessionJobSettings(),
-                 days: SessionDays | None = None):
+                 by_day: DataFrame | None = None):
         self.spark = spark
         self.params = load_task(tasks, task_id, "session")
         self.task_id = int(self.params.task_id)
@@ -96,26 +82,24 @@ class SessionAnalysis:
         self.raw_in_range = scan_actions_by_date(raw_actions, self.params.start_date, self.params.end_date)
         self.actions = normalize.usable_actions(self.raw_in_range, self.observation)
         self.users = users
-        self.days = days
+        self.by_day = by_day
         self._cohort = None
         self._mentions = None
 
     @property
     def cohort(self) -> DataFrame:
-        """The request's cohort, computed once and checkpointed to the shared folder."""
+        """The request's cohort: filtered where the summarised sessions lie, or else computed once
+        and checkpointed to the shared folder."""
         if self._cohort is None:
-            shared_dir(self.spark)
-            if self.days is None:
-                profiles = sessions.session_profiles(self.actions)
+            if self.by_day is None:
+                shared_dir(self.spark)
+                joined = sessions.sessions_with_users(sessions.session_profiles(self.actions), self.users)
+                self._cohort = sessions.filter_sessions(joined, self.params.cohort).checkpoint(eager=True)
             else:
-                profiles = sessions.profiles_of_days(self._in_range(self.days.profiles))
-            joined = sessions.sessions_with_users(profiles, self.users)
-            self._cohort = sessions.filter_sessions(joined, self.params.cohort).checkpoint(eager=True)
+                found = sessions.sessions_of_range(self.by_day, self.params.start_date, self.params.end_date)
+                self._cohort = sessions.filter_sessions(found, self.params.cohort)
         return self._cohort
 
-    def _in_range(self, days: DataFrame) -> DataFrame:
-        return sessions.in_date_range(days, self.params.start_date, self.params.end_date)
-
     def dropped_rows(self) -> int:
         """Unusable action rows in the request's range.
 
@@ -158,13 +142,14 @@ class SessionAnalysis:
         """Category mentions per cohort session and category, computed once and checkpointed.
 
         The actions are counted before the cohort is joined, so a session with a large
-        share of the log reaches the join as one row per category."""
+        share of the log reaches the join as one row per category. Summarised sessions hold
+        their mentions, by log date too, and need neither join nor checkpoint."""
         if self._mentions is None:
-            if self.days is None:
+            if self.by_day is None:
                 mentions = categories.session_category_mentions(self.actions)
+                self._mentions = sessions.of_cohort(mentions, self.cohort).checkpoint(eager=True)
             else:
-                mentions = categories.mentions_of_days(self._in_range(self.days.mentions))
-            self._mentions = sessions.of_cohort(mentions, self.cohort).checkpoint(eager=True)
+                self._mentions = self.cohort.select("session_id", F.inline("mentions"))
         return self._mentions
 
     def write_top10_category(self) -> DataFrame:
@@ -174,8 +159,9 @@ class SessionAnalysis:
 
     def write_top10_category_session(self, top: DataFrame | None = None) -> DataFrame:
         top = self.write_top10_category() if top is None else top
-        clicks = categories.session_clicks(self.mentions)
-        leading = categories.top_category_session_clicks(clicks, top)
+        leading = categories.top_category_session_clicks(self.mentions.where("click_count > 0"), top)
+        if self.by_day is not None:
+            leading = categories.mentions_of_days(leading)
         best = categories.top_sessions_per_category(leading, self.settings.top_k)
         return self._replace(sinks.top10_category_session_rows(best), sinks.TOP10_CATEGORY_SESSION)
 
@@ -206,7 +192,7 @@ class SessionAnalysis:
         """Write all five result tables; one row per table with the task's row count."""
         written = self.write_summaries()
         written[sinks.SESSION_DETAIL] = self.write_session_detail(written[sinks.SESSION_RANDOM_EXTRACT], written[sinks.TOP10_CATEGORY_SESSION])
-        if self.days is None:
+        if self.by_day is None:
             log.info("task %s: %s unusable action rows dropped", self.task_id, self.dropped_rows())
         return self.row_counts(written)
 
@@ -251,16 +237,16 @@ def run_session_requests(spark: SparkSession, raw_actions: DataFrame, users: Dat
                          max_concurrent: int = 4) -> dict[int, dict[str, int]]:
     """Run many session requests; each task's row count per result table.
 
-    The log is read twice, however many requests there are: once to sum it up per session and
-    day, from which each request adds up its own range, and once for the details of them all.
+    The log is shuffled once, however many requests there are, to sum it up per session; each
+    request filters these sessions where they lie. It is read again for the details of them all.
     Up to ``max_concurrent`` requests run at once.
     """
     if not requests:
         return {}
-    days = SessionDays.build(spark, raw_actions)
+    by_day = summarise_log(spark, raw_actions, users)
 
     def summarise(request: TaskParams) -> tuple[SessionAnalysis, dict[str, DataFrame]]:
-        analysis = SessionAnalysis(spark, raw_actions, users, tasks, request.task_id, output_root, settings, days)
+        analysis = SessionAnalysis(spark, raw_actions, users, tasks, request.task_id, output_root, settings, by_day)
         return analysis, analysis.write_summaries()
 
     done = run_concurrently(summarise, requests, max_concurrent)

@@ -152,3 +152,26 @@ def test_product_job_ranks_products_per_city(spark):
     got = jobs.run_product_analysis(spark, raw_actions(spark, rows), products, requests, 20, out).collect()
     assert sorted((r["city_id"], r["rank"], r["product_id"], r["product_status"], r["click_count"]) for r in got) == [
         (1, 1, 10, 0, 2), (1, 2, 11, 1, 1), (1, 3, 12, None, 1), (2, 1, 13, None, 1)]
+
+
+def test_requests_take_their_sessions_from_the_summary_without_a_shuffle(spark, tmp_path):
+    log = raw_actions(spark, [
+        {"session_id": session, "user_id": user, "page_id": 1, "action_time": f"2026-11-0{day} 10:00:0{second}",
+         "search_keyword": f"word {day}", "click_category_id": category, "pay_category_ids": "4,5"}
+        for session, user, day, second, category in [
+            ("a", 2, 5, 0, 3), ("a", 1, 6, 1, 3), ("a", 1, 6, 2, None), ("a", 2, 7, 3, 9), ("b", None, 5, 4, 3), ("b", 2, 6, 5, 4), ("c", None, 6, 6, 4), ("d", 8, 6, 7, 4)
+        ]
+    ])
+    people = users(spark, [(1, 30, "engineer", "Anou", "female"), (2, 40, None, "Anou", None)])
+    requests = tasks(spark, [
+        (1, "all", "session", "{}"), (2, "two days", "session", '{"startDate":["2026-11-06"],"endDate":["2026-11-07"]}'),
+        (3, "first", "session", '{"endDate":["2026-11-05"],"categoryIds":["3"]}'), (4, "young", "session", '{"startAge":["20"],"endAge":["35"]}'),
+    ])
+    by_day = jobs.summarise_log(spark, log, people)
+    for task_id in (1, 2, 3, 4):
+        shared, alone = (jobs.SessionAnalysis(spark, log, people, requests, task_id, str(tmp_path / name), by_day=given) for name, given in (("shared", by_day), ("alone", None)))
+        assert "Exchange" not in shared.cohort._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, shared.cohort.drop("mentions").collect())) == sorted(map(str, alone.cohort.collect()))
+        found = shared.write_summaries()
+        for table, rows in alone.write_summaries().items():
+            assert sorted(map(str, found[table].collect())) == sorted(map(str, rows.collect())), table
