@@ -24,6 +24,13 @@ def _split(frame: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, Colum
     return joined, F.coalesce(F.floor(byte / F.pow(F.lit(2), position % 8)) % 2 == 1, F.lit(False))
 
 
+def probably_within(frame: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose text ``key`` is in ``ids``, and a few others, without shuffling any: for use ahead of an exact join."""
+    keyed = frame.withColumn("key hash", F.xxhash64(key))
+    joined, possible = _split(keyed, ids.select(F.xxhash64(key).alias("key hash")), "key hash")
+    return joined.where(possible).select(*(keyed[c] for c in frame.columns))
+
+
 def within(frame: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows whose ``key`` is in ``ids``."""
     joined, possible = _split(frame, ids, key)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from clickpath.llm.membership import probably_within
 from clickpath.operators import categories, normalize, pages
 from clickpath.operators.sessions import SUMMARY_COLUMNS
 from clickpath.schemas import ACTION_COLUMNS, ACTION_SCHEMA, RAW_ACTION_COLUMNS, RAW_ACTION_SCHEMA
@@ -404,11 +405,15 @@ def start_unpaid_orders(raw_stream: DataFrame, state_path: str, checkpoint: str,
             )
         }
         touched = new["orders"].select("session_id", "product_id").union(new["payments"].select("session_id", "product_id")).distinct()
-        due = stored["orders"].where(F.col("order_time") < F.lit(now - limit)).select("session_id", "product_id", "order_time").distinct()
-        just_due = F.lit(True) if before is None else F.col("order_time") >= F.lit(before - limit)
-        concerned = due.join(touched.withColumn("touched", F.lit(True)), ["session_id", "product_id"], "left").where(F.col("touched").isNotNull() | just_due)
-        judged = judged_orders(concerned.drop("touched"), stored["payments"].select("session_id", "product_id", "pay_time"))
-        judged.write.mode("overwrite").parquet(_batch_path(f"{state}/warnings", number))
+        due = stored["orders"].where(F.col("order_time") < F.lit(now - limit)).select("session_id", "product_id", "order_time")
+        payments = stored["payments"].select("session_id", "product_id", "pay_time")
+        if before is not None:
+            # Stored orders and payments grow with the log, so those that nothing concerns are left out before any shuffle.
+            just_due = F.col("order_time") >= F.lit(before - limit)
+            again = probably_within(due.where(~just_due), touched, "session_id").join(touched, ["session_id", "product_id"], "left_semi")
+            due = due.where(just_due).unionByName(again)
+            payments = probably_within(payments, due, "session_id")
+        judged_orders(due.distinct(), payments).write.mode("overwrite").parquet(_batch_path(f"{state}/warnings", number))
 
     return _start(actions, "append", write, checkpoint, available_now, processing_time)
 

@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from clickpath.llm.membership import probably_within
 from clickpath.operators import categories, normalize, pages, sessions
 from clickpath.streaming import jobs as streaming
 from clickpath.streaming.source import read_action_stream
@@ -182,3 +183,14 @@ def test_merged_changelogs_give_the_same_results_and_survive_a_replay(spark, tmp
         for file in (str(last), f".{last}.crc"):
             (commits / file).unlink(missing_ok=True)
     assert run() == want
+
+
+def test_stored_rows_of_other_sessions_are_left_out_before_any_shuffle(spark):
+    stored = spark.range(20_000).selectExpr("concat('session ', id) as session_id", "id")
+    touched = stored.where("id < 50").select("session_id")
+    kept = probably_within(stored, touched, "session_id")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # that of the listed sessions
+    found = {row["id"] for row in kept.collect()}
+    assert found >= set(range(50)) and len(found) < 100
+    assert kept.columns == stored.columns and probably_within(stored, touched.limit(0), "session_id").isEmpty()
