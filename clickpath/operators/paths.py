@@ -68,7 +68,9 @@ def frequent_page_paths(actions: DataFrame, percent: int = 1) -> DataFrame:
     Paths grow page by page. A path can only be frequent if it is without its last page and without
     its first, so each round joins the frequent paths that end at one visit with those that end at
     the next. The joins are on session and visit, which spreads a busy session over all tasks.
+    Sessions are only told apart, so 16 bytes of their MD5 stand for ids of any length.
     """
+    actions = actions.withColumn("session_id", F.unhex(F.md5("session_id")))
     spark, folder = actions.sparkSession, fresh_folder(actions.sparkSession, "paths")
     total = actions.where("page_id is not null").agg(F.count_distinct("session_id")).first()[0]
 

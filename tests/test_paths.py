@@ -140,3 +140,14 @@ def test_intermediate_tables_go_when_the_session_ends(tmp_path):
             break
         time.sleep(0.2)
     assert not list(tmp_path.glob("made-up-*")) and (tmp_path / "kept").exists()
+
+
+def test_frequent_paths_store_short_keys_for_long_session_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(paths, "fresh_folder", lambda *_: str(tmp_path / "paths"))
+    log = typed(spark, [
+        {"session_id": name * 500, "page_id": page, "action_time": f"2026-11-05 10:00:0{page}"} for name in ("a", "b", "c") for page in (1, 2, 3) if (name, page) != ("c", 3)
+    ])
+    found = {row["path"]: row["session_count"] for row in paths.frequent_page_paths(log).collect()}
+    assert found == {"1_2": 3, "2_3": 2, "1_2_3": 2}
+    keys = {len(row["session_id"]) for row in spark.read.parquet(str(tmp_path / "paths" / "taken-2")).collect()}
+    assert keys == {16}
