@@ -84,6 +84,13 @@ def test_recommendations_leave_out_what_was_bought(spark, monkeypatch, at_once):
     assert found == [(1, 1, 3, 1.0), (2, 1, 4, 0.707107), (3, 1, 1, 0.5)]
 
 
+def test_recommendations_fetch_no_similarities(spark, monkeypatch):
+    log = typed(spark, [{"session_id": "s", "user_id": user, "action_time": "2026-11-05 10:00:00", "pay_product_ids": products} for user, products in ((1, "1,2"), (2, "2,3"))])
+    monkeypatch.setattr(type(log), "toArrow", lambda frame: pytest.fail("the similarities of all products don't fit one process"))
+    found = journeys.product_recommendations(log).select("user_id", "product_id").orderBy("user_id").collect()
+    assert [tuple(row) for row in found] == [(1, 3), (2, 1)]
+
+
 @pytest.fixture
 def shuffled_joins(spark):
     """Joins that only an explicit hint broadcasts, and partitions that count as skewed early."""
