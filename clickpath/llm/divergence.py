@@ -26,7 +26,7 @@ from clickpath.session import fresh_folder
 
 BLOCK_BYTES = 32 << 20  # of terms in one transducer
 SCALE = 1_000_000_000  # shares of a source's words are measured in parts of this
-_TALLY = 1 << 21  # counts that a task gathers before it passes them on
+_TALLY = 1 << 21  # counts that a task gathers before it adds them up
 _CHUNK = 4096  # terms for which sources are compared at once
 _SOURCES = 256  # sources on either side of a comparison
 
@@ -127,7 +127,8 @@ def _document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for rows, data, offsets in texts.pieces(batches, size=4 << 20):
         of, codes, terms = _terms(data, offsets)
         langs, names = _numbered(rows.column("lang"))
-        once = np.unique(of * len(terms) + codes)
+        once = np.sort(of * len(terms) + codes)
+        once = once[np.diff(once, prepend=-1) > 0]
         if len(once):
             keys, n = np.unique(langs[once // len(terms)] * len(terms) + once % len(terms), return_counts=True)
             lang = pa.array(names, pa.string()).take(pa.array(keys // len(terms)))
@@ -167,6 +168,15 @@ def transducers(terms: DataFrame) -> Iterator[tuple[int, Transducer]]:
         yield first, Transducer(*(np.frombuffer(x, np.int64) for x in (row.edges, row.targets, row.skips)), np.frombuffer(row.final, bool), row.root)
 
 
+def _summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, each with the sum of its counts."""
+    keys, n = (np.concatenate(parts) for parts in zip(*counts, strict=True))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    return keys[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
 def recount(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """How often each source of each language uses each kept term: ``lang``, ``source``, ``ordinal``, ``n``."""
     spark, folder = documents.sparkSession, fresh_folder(documents.sparkSession, "recounted")
@@ -178,9 +188,9 @@ def recount(documents: DataFrame, terms: DataFrame) -> DataFrame:
         def counted(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             first, made = shared.value
             groups: dict[tuple[str, str], int] = {}
-            keys, sums = np.zeros(0, np.int64), np.zeros(0, np.int64)
+            waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
-            def told() -> Iterator[pa.RecordBatch]:
+            def told(keys: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
                 names = list(groups)
                 for i in range(0, len(keys), 100_000):
                     part = keys[i : i + 100_000]
@@ -198,15 +208,13 @@ def recount(documents: DataFrame, terms: DataFrame) -> DataFrame:
                 letters = np.frombuffer(spelt, np.uint8) if spelt is not None else np.zeros(0, np.uint8)
                 ordinals = made.ordinals(prefixes, pairs // max(1, len(distinct)), letters, begins)[own]
                 numbers = np.array([groups.setdefault((lang_names[a], source_names[b]), len(groups)) for a, b in zip(langs.tolist(), sources.tolist(), strict=True)], np.int64)
-                new, n = np.unique((numbers[of] << 32 | ordinals)[ordinals >= 0], return_counts=True)
-                keys, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
-                merged = np.zeros(len(keys), np.int64)
-                np.add.at(merged, place, np.concatenate([sums, n]))
-                sums = merged
-                if len(keys) > _TALLY:
-                    yield from told()
-                    keys, sums = keys[:0], sums[:0]
-            yield from told()
+                waiting.append(np.unique((numbers[of] << 32 | ordinals)[ordinals >= 0], return_counts=True))
+                if sum(len(keys) for keys, _ in waiting) > _TALLY:
+                    waiting = [_summed(waiting)]
+                    if len(waiting[0][0]) > _TALLY // 2:
+                        yield from told(*waiting.pop())
+            if waiting:
+                yield from told(*_summed(waiting))
 
         counts = documents.select("lang", "source", "text").mapInArrow(counted, schema)
         counts.groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n")).write.mode("append").parquet(folder)

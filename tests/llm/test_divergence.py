@@ -49,9 +49,10 @@ def made_up(n: int) -> list[tuple]:
 
 @pytest.mark.parametrize("small", [False, True])
 def test_audit_equals_plain_python(spark, monkeypatch, small):
-    if small:  # several transducers, chunks of terms and blocks of sources
+    if small:  # several transducers, tallies, chunks of terms and blocks of sources
         monkeypatch.setattr(divergence, "BLOCK_BYTES", 40)
         monkeypatch.setattr(divergence, "_CHUNK", 3)
+        monkeypatch.setattr(divergence, "_TALLY", 8)
         monkeypatch.setattr(divergence, "_SOURCES", 2)
     rows = made_up(150)
     table = spark.createDataFrame([(*row, 1, 2) for row in rows], "text string, lang string, source string, term int, ordinal int")
