@@ -194,3 +194,13 @@ def test_stored_rows_of_other_sessions_are_left_out_before_any_shuffle(spark):
     found = {row["id"] for row in kept.collect()}
     assert found >= set(range(50)) and len(found) < 100
     assert kept.columns == stored.columns and probably_within(stored, touched.limit(0), "session_id").isEmpty()
+
+
+def test_page_pairs_are_counted_with_short_session_keys(spark, monkeypatch):
+    keys, counts = [], streaming._pair_counts
+    monkeypatch.setattr(streaming, "_pair_counts", lambda visits, pairs: keys.append(dict(visits.dtypes)["session_id"]) or counts(visits, pairs))
+    batch = spark.sql("select repeat('long', 99) as session_id, timestamp_ntz'2026-11-05 10:00:00' + make_dt_interval(0, 0, id) as action_time, id as page_id, date'2026-11-05' as day from range(1, 4)")
+    earlier, days = (spark.createDataFrame([], schema) for schema in (streaming.VISIT_STATE_SCHEMA, streaming.DAY_STATE_SCHEMA))
+    deltas = streaming.page_split_deltas(batch, earlier, days, pages.flow_pairs(spark, [1, 2, 3]))
+    assert sorted(map(tuple, deltas.collect())) == [(1, 2, 1), (2, 3, 1)]
+    assert keys == ["binary", "binary"]
