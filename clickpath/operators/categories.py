@@ -83,18 +83,23 @@ def session_category_mentions(actions: DataFrame, keys: Sequence[str] = ("sessio
 
 def category_totals(mentions: DataFrame) -> DataFrame:
     """:func:`category_counts` from per-session mentions."""
-    return _summed(mentions, "category_id")
+    return mentions.groupBy("category_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ["click_count", "order_count", "pay_count"]]
+    )
+
 
+def leading_clicks(sessions: DataFrame, top: DataFrame) -> DataFrame:
+    """:func:`top_category_session_clicks` from one row per session that holds its ``mentions`` by date.
 
-def mentions_of_days(days: DataFrame) -> DataFrame:
-    """:func:`session_category_mentions` from mentions that are counted by log date too."""
-    return _summed(days, "session_id", "category_id")
+    ``top`` has a few rows, so each session adds up its clicks on them where it lies.
+    """
+    leading = F.broadcast(top.agg(F.collect_list("category_id").alias("leading")))
 
+    def clicks(category: Column) -> Column:
+        return F.aggregate("mentions", F.lit(0).cast("bigint"), lambda n, seen: n + F.when(seen["category_id"] == category, seen["click_count"]).otherwise(0))
 
-def _summed(mentions: DataFrame, *keys: str) -> DataFrame:
-    return mentions.groupBy(*keys).agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ["click_count", "order_count", "pay_count"]]
-    )
+    counts = F.transform("leading", lambda category: F.struct(category.alias("category_id"), clicks(category).alias("click_count")))
+    return sessions.crossJoin(leading).select("session_id", F.inline(counts)).where(F.col("click_count") > 0)
 
 
 def session_clicks(mentions: DataFrame) -> DataFrame:
@@ -176,8 +181,9 @@ def top_sessions_per_category(clicks: DataFrame, k: int = 5) -> DataFrame:
     """For each category present, its ``k`` sessions with most clicks (ties by id).
 
     The ``rank <= k`` filter lets Spark keep only ``k`` rows per category in each task
-    before the shuffle (WindowGroupLimit), so a hot category ships few rows.
+    before the shuffle (WindowGroupLimit), so a hot category ships few rows. A row given
+    twice takes one rank, not two.
     """
     window = Window.partitionBy("category_id").orderBy(F.col("click_count").desc(), F.col("session_id"))
-    ranked = clicks.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
-    return ranked.select("category_id", "rank", "session_id", "click_count")
+    ranked = clicks.withColumn("rank", F.dense_rank().over(window)).where(F.col("rank") <= k)
+    return ranked.select("category_id", "rank", "session_id", "click_count").distinct()

@@ -61,13 +61,14 @@ def sample_key(seed: int) -> F.Column:
 def stratified_session_sample(sessions: DataFrame, quotas: DataFrame, seed: int = 42) -> DataFrame:
     """Exactly ``quota`` sessions from each stratum, without replacement.
 
-    The quota table holds at most 24 rows per day of the request, so it is broadcast.
+    The quota table holds at most 24 rows per day of the request, so it is broadcast. Over
+    many days most hours have a quota of 0; their sessions are left out before the shuffle.
     No quota exceeds the sample size that :func:`hourly_sample_quota` notes on its column;
     that bound lets Spark keep at most so many rows per stratum in each task before the
     shuffle, so a busy hour never moves all its sessions.
     """
     strata = with_start_stratum(sessions).join(
-        F.broadcast(quotas.select("start_date", "start_hour", "quota")), ["start_date", "start_hour"]
+        F.broadcast(quotas.select("start_date", "start_hour", "quota").where("quota > 0")), ["start_date", "start_hour"]
     )
     window = Window.partitionBy("start_date", "start_hour").orderBy(sample_key(seed), F.col("session_id"))
     ranked = strata.withColumn("_draw", F.row_number().over(window))

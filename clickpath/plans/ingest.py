@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from clickpath.functions.keys import key_text, short_key
 from clickpath.functions.parsing import log_date
 from clickpath.operators.normalize import action_log_rejects, normalize_actions, rejection_reason
 from clickpath.schemas import ACTION_COLUMNS, ACTION_SCHEMA, RAW_ACTION_COLUMNS, RAW_ACTION_SCHEMA
@@ -24,10 +25,12 @@ def _replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
 
     The rebalance hint shuffles rows by partition value with adaptive sizing: a busy
     day is split over several writers and quiet days are merged, so each date gets a
-    few well-sized files instead of one small file per task.
+    few well-sized files instead of one small file per task. Session ids are shortened for it.
     """
     (
-        rows.hint("rebalance", *columns)
+        rows.withColumn("session_id", short_key(F.col("session_id")))
+        .hint("rebalance", *columns)
+        .withColumn("session_id", key_text(F.col("session_id")))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*columns)

@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from clickpath.functions.keys import key_text, short_key
 from clickpath.operators import categories, normalize, pages, sampling, sessions, stats
 from clickpath.plans import sinks
 from clickpath.plans.tasks import TaskParams, decode_task_params, load_task
@@ -54,12 +55,14 @@ def summarise_log(spark: SparkSession, raw_actions: DataFrame, users: DataFrame)
     """The whole log as one row per session, for answering many requests; written to the shared folder.
 
     A request of any date range takes the days it needs from each row, so no request shuffles sessions.
+    Session ids are shortened until the rows are read back.
     """
-    folder, actions = fresh_folder(spark, "sessions"), normalize.usable_actions(raw_actions)
+    folder = fresh_folder(spark, "sessions")
+    actions = normalize.usable_actions(raw_actions).withColumn("session_id", short_key(F.col("session_id")))
     mentions = categories.session_category_mentions(actions, ["session_id", "date"])
     by_day = sessions.sessions_by_day(actions, mentions, users)
     by_day.write.parquet(folder)
-    return spark.read.schema(by_day.schema).parquet(folder)
+    return spark.read.schema(by_day.schema).parquet(folder).withColumn("session_id", key_text(F.col("session_id")))
 
 
 class SessionAnalysis:
@@ -159,9 +162,10 @@ class SessionAnalysis:
 
     def write_top10_category_session(self, top: DataFrame | None = None) -> DataFrame:
         top = self.write_top10_category() if top is None else top
-        leading = categories.top_category_session_clicks(self.mentions.where("click_count > 0"), top)
-        if self.by_day is not None:
-            leading = categories.mentions_of_days(leading)
+        if self.by_day is None:
+            leading = categories.top_category_session_clicks(self.mentions.where("click_count > 0"), top)
+        else:
+            leading = categories.leading_clicks(self.cohort, top)
         best = categories.top_sessions_per_category(leading, self.settings.top_k)
         return self._replace(sinks.top10_category_session_rows(best), sinks.TOP10_CATEGORY_SESSION)
 
