@@ -68,7 +68,9 @@ def spelling_bits(table: np.ndarray, text: str) -> list[float]:
     return [-float(table[code]) for code in codes]
 
 
-def test_perplexity_equals_a_plain_model(spark):
+@pytest.mark.parametrize("bucket_bytes", [quality.BUCKET_BYTES, 200])
+def test_perplexity_equals_a_plain_model(spark, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(quality, "BUCKET_BYTES", bucket_bytes)  # the small ones split the n-grams of frequent words
     trusted = [prose(seed, random.Random(seed).randrange(3, 40)) for seed in range(40)]
     rows = [*trusted[:10], trusted[0], "unheard words koo balon", "ba", "balon balon balon balon", prose(99, 50), "文字 balo naïve"]
     frame = documents(spark, trusted)
