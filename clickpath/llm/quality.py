@@ -497,12 +497,13 @@ def perplexity(documents: DataFrame, spelling: np.ndarray, model: WordModel, unk
     def measured(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The words as of ``_words``, the bits to spell each, and each text's bits if no word were known."""
         words, rows, places, starts, ends = _words(data, offsets, other=True)
-        bits = -shared.value[_codes(data, offsets)].astype(np.float64)
-        sums = np.r_[0, np.cumsum(bits)]
+        bits = -shared.value[_codes(data, offsets)]
+        sums = np.zeros(len(bits) + 1)
+        np.cumsum(bits, dtype=np.float64, out=sums[1:])
         spelt, counts = np.zeros(len(words)), np.bincount(rows, minlength=len(offsets) - 1) - 3
         spelt[(places >= 2) & (places < counts[rows] + 2)] = sums[ends] - sums[starts]
         half = (words[np.cumsum(counts + 3) - 1] & np.uint64(1)).astype(np.int64)
-        sizes, whole = np.diff(offsets), texts.text_sums(bits, offsets)
+        sizes, whole = np.diff(offsets), sums[offsets[1:]] - sums[offsets[:-1]]
         return words, rows, places, spelt, whole - (counts + 1) * base[half] - end[half], np.exp2(whole / np.maximum(sizes, 1)), sizes
 
     def whole(_: pa.Array, data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
